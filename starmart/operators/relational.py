@@ -1,0 +1,76 @@
+"""Projections and filters.
+
+All of them are plain ``select``/``where`` calls, so Catalyst pushes the
+predicates into the Parquet scan and prunes unused columns.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions.text import is_nonempty
+
+
+def project(df: DataFrame, mapping: Mapping[str, str | int | Column]) -> DataFrame:
+    """Select and rename: output name -> source name, source position or expression."""
+    cols = []
+    for out, src in mapping.items():
+        if isinstance(src, int):
+            src = df.columns[src]
+        cols.append((F.col(src) if isinstance(src, str) else src).alias(out))
+    return df.select(*cols)
+
+
+def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    return df.drop(*cols)
+
+
+def filter_equals(df: DataFrame, **values) -> DataFrame:
+    """Rows where every named column equals its value."""
+    cond = F.lit(True)
+    for name, value in values.items():
+        cond = cond & (F.col(name) == F.lit(value))
+    return df.where(cond)
+
+
+def filter_nonempty(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is neither NULL nor the empty string."""
+    return df.where(is_nonempty(F.col(col)))
+
+
+def exclude_value(df: DataFrame, col: str, value, keep_null: bool) -> DataFrame:
+    """Drop rows whose ``col`` equals ``value``; NULLs stay only when ``keep_null``."""
+    c = F.col(col)
+    return df.where(~c.eqNullSafe(F.lit(value)) if keep_null else (c != F.lit(value)))
+
+
+def filter_matches(df: DataFrame, col: str, pattern: str, regex: bool = False) -> DataFrame:
+    """Unanchored substring (or regular expression) match."""
+    c = F.col(col)
+    return df.where(c.rlike(pattern) if regex else c.contains(pattern))
+
+
+def filter_since(df: DataFrame, col: str, lower) -> DataFrame:
+    """Inclusive lower bound."""
+    return df.where(F.col(col) >= F.lit(lower))
+
+
+def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Membership in a short literal list; use ``joins.conform_keys`` for a table of keys."""
+    return df.where(F.col(col).isin(list(values)))
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a NULL in any (or any listed) column."""
+    return df.dropna("any", subset=list(subset) if subset else None)
+
+
+def any_missing(df: DataFrame) -> Column:
+    """True when some column of the row is NULL."""
+    cond = F.lit(False)
+    for c in df.columns:
+        cond = cond | F.col(c).isNull()
+    return cond
