@@ -23,7 +23,7 @@ def from_sas_days(days: Column) -> Column:
 
 def parse_date(text: Column, fmt: str, strict: bool = False) -> Column:
     """Parse ``text`` with pattern ``fmt``; bad text gives NULL, or an error when strict."""
-    return F.to_date(text, fmt) if strict else F.try_to_date(text, F.lit(fmt))
+    return F.to_date(text, fmt) if strict else F.try_to_date(text, fmt)
 
 
 def season_of(date_or_month: Column, is_month: bool = False) -> Column:
