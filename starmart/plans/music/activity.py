@@ -15,7 +15,11 @@ from starmart.plans.music.inputs import plays, user_plays
 from starmart.plans.music.staging import stage_events, stage_songs
 
 USER_COLUMNS = ("user_id", "first_name", "last_name", "gender", "level")
-PLAY_ORDER = [F.col("ts"), F.col("sessionId"), F.col("itemInSession"), F.col("log_file")]
+PLAY_COLUMNS = ("ts", "sessionId", "itemInSession", "log_file")
+
+
+def play_order() -> list:
+    return [F.col(c) for c in PLAY_COLUMNS]
 MATCH_KEYS = [("song", "title"), ("artist", "artist_name"), ("length", "duration")]
 
 
@@ -87,8 +91,8 @@ def dim_time(log: DataFrame, variant: str, fact: DataFrame | None = None) -> Dat
     month and weekday as text.
     """
     if variant == "upsert":
-        rows = plays(log).select(*PLAY_ORDER[:4])
-        numbered = dense_ids(rows, "time_id", PLAY_ORDER, start=1)
+        rows = plays(log).select(*PLAY_COLUMNS)
+        numbered = dense_ids(rows, "time_id", play_order(), start=1)
         return numbered.select("time_id", from_epoch_ms(F.col("ts")).alias("_start")) \
             .select("time_id", *_time_columns("_start", "monday0"))
     if variant == "lake":
@@ -119,8 +123,9 @@ def songplays_upsert(log: DataFrame, catalog: DataFrame) -> DataFrame:
                            [F.col("song_id"), F.col("artist_id")]) \
         .select("title", "artist_name", "duration", "song_id", "artist_id")
     matched = match_left(plays(log), unique, MATCH_KEYS)
-    rows = matched.select(*PLAY_ORDER[:4], "userId", "song_id", "artist_id", "location", "userAgent")
-    numbered = dense_ids(rows, "songplay_id", PLAY_ORDER, start=1)
+    rows = matched.select(*PLAY_COLUMNS, "userId", "song_id", "artist_id", "location", "userAgent")
+    tie_break = [F.col(c) for c in ("userId", "song_id", "artist_id", "location", "userAgent")]
+    numbered = dense_ids(rows, "songplay_id", [*play_order(), *tie_break], start=1)
     return numbered.select(
         "songplay_id",
         from_epoch_ms(F.col("ts")).alias("start_time"),
@@ -139,7 +144,8 @@ def songplays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
                           MATCH_KEYS)
     rows = matched.select("ts", "sessionId", "itemInSession", "log_file", "userId", "level", "song_id",
                           "artist_id", "location", "userAgent")
-    order = [F.col("ts"), F.col("sessionId"), F.col("itemInSession"), F.col("song_id"), F.col("log_file")]
+    order = [F.col(c) for c in ("ts", "sessionId", "itemInSession", "song_id", "log_file", "userId", "level",
+                                "artist_id", "location", "userAgent")]
     numbered = dense_ids(rows, "songplay_id", order, start=0)
     start = from_epoch_ms(F.col("ts"))
     return numbered.select(

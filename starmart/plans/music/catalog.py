@@ -12,9 +12,13 @@ SONG_COLUMNS = ("song_id", "title", "artist_id", "year", "duration")
 ARTIST_COLUMNS = ("artist_id", "name", "location", "latitude", "longitude")
 
 # First record wins: records are read in file-name order; identical file names are copies.
-RECORD_ORDER = [F.col("file_name"), *[F.col(c) for c in SONG_COLUMNS]]
-ARTIST_RECORD_ORDER = [F.col("file_name"), F.col("artist_name"), F.col("artist_location"),
-                       F.col("artist_latitude"), F.col("artist_longitude")]
+def record_order() -> list:
+    return [F.col("file_name"), *[F.col(c) for c in SONG_COLUMNS]]
+
+
+def artist_record_order() -> list:
+    return [F.col("file_name"), F.col("artist_name"), F.col("artist_location"),
+            F.col("artist_latitude"), F.col("artist_longitude")]
 
 
 def _artist_columns(df: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def dim_songs(song_files: DataFrame, variant: str) -> DataFrame:
     warehouse: distinct (song_id, title, artist_id, year, whole-second duration).
     """
     if variant in ("upsert", "lake"):
-        return dedupe_by_key(song_files, ["song_id"], RECORD_ORDER).select(*SONG_COLUMNS)
+        return dedupe_by_key(song_files, ["song_id"], record_order()).select(*SONG_COLUMNS)
     if variant == "warehouse":
         return stage_songs(song_files).select(*SONG_COLUMNS).distinct()
     raise ValueError(f"unknown variant {variant!r}")
@@ -48,7 +52,7 @@ def dim_artists(song_files: DataFrame, variant: str) -> DataFrame:
     warehouse: distinct (artist_id, name, location, whole-degree coordinates).
     """
     if variant in ("upsert", "lake"):
-        return _artist_columns(dedupe_by_key(song_files, ["artist_id"], ARTIST_RECORD_ORDER))
+        return _artist_columns(dedupe_by_key(song_files, ["artist_id"], artist_record_order()))
     if variant == "warehouse":
         return _artist_columns(stage_songs(song_files)).distinct()
     raise ValueError(f"unknown variant {variant!r}")

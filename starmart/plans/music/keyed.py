@@ -18,7 +18,9 @@ from starmart.plans.music.inputs import extract_rows
 EXTRACT_COLUMNS = ("artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
                    "location", "sessionId", "song", "userId")
 
-LATEST = [F.col("log_file").desc(), F.col("ts").desc()]
+def latest_first() -> list:
+    """Arrival order, latest first: by log file, then event time."""
+    return [F.col("log_file").desc(), F.col("ts").desc()]
 
 # Table name -> (partition key, clustering key, value columns).
 TABLES = {
@@ -42,7 +44,7 @@ def query_table(extract: DataFrame, name: str) -> DataFrame:
     remaining ties go to the smallest values."""
     part, clus, values = TABLES[name]
     keys = [*part, *clus]
-    latest = dedupe_by_key(extract, keys, [*LATEST, *[F.col(v).asc() for v in values]])
+    latest = dedupe_by_key(extract, keys, [*latest_first(), *[F.col(v).asc() for v in values]])
     return latest.select(*keys, *values)
 
 

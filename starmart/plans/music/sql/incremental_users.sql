@@ -1,0 +1,2 @@
+-- with: plays, users_first_last
+SELECT * FROM users_first_last

@@ -257,7 +257,7 @@ def merge_songs_insert_ignore(spark, root):
     later = songs.where(~(F.col("file_name") < F.lit(SONG_SPLIT_FILE)))
     table = VersionedTable(spark, work_dir(spark, "songs_versions"))
     table.commit(catalog.dim_songs(early, "upsert"))
-    merged = insert_ignore(table.read(), later, ["song_id"], catalog.RECORD_ORDER)
+    merged = insert_ignore(table.read(), later, ["song_id"], catalog.record_order())
     table.commit(merged)
     return table.read()
 
@@ -288,7 +288,7 @@ def replace_session_items(spark, root):
     later = extract.where(~(F.col("log_file") < F.lit(LOG_SPLIT_FILE)))
     table = VersionedTable(spark, work_dir(spark, "session_item_versions"))
     table.commit(keyed.session_item_table(early))
-    order = [*keyed.LATEST, F.col("artist"), F.col("song"), F.col("length")]
+    order = [*keyed.latest_first(), F.col("artist"), F.col("song"), F.col("length")]
     table.commit(upsert_rows(table.read(), later, ["sessionId", "itemInSession"], order))
     return table.read()
 
@@ -348,7 +348,7 @@ def check_idempotent(spark, root):
                                     F.col("artist_longitude").alias("longitude"), "file_name")
     ends = activity.user_first_last(user_plays(log))
     replayed = {
-        "songs": insert_ignore(stored["songs"], song_files, ["song_id"], catalog.RECORD_ORDER),
+        "songs": insert_ignore(stored["songs"], song_files, ["song_id"], catalog.record_order()),
         "artists": insert_ignore(stored["artists"], artist_rows, ["artist_id"],
                                  [F.col("file_name"), F.col("name"), F.col("location")]),
         "users": upsert_columns(

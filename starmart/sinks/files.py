@@ -32,9 +32,13 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
 def write_csv(df: DataFrame, path: str, header: bool, quote_all: bool = False,
               mode: str = "overwrite") -> None:
-    """UTF-8 CSV; doubled quotes escape quotes, so commas and quotes survive a round trip."""
+    """UTF-8 CSV; doubled quotes escape quotes and surrounding spaces are kept, so
+    commas, quotes, accents and padding survive a round trip. (CSV cannot tell an
+    empty string from NULL: both read back as NULL.)"""
     (df.write.mode(mode)
        .option("header", header)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("quoteAll", quote_all)
        .option("escape", '"')
        .option("encoding", "UTF-8")
