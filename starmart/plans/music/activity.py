@@ -112,17 +112,24 @@ def dim_time(log: DataFrame, variant: str, fact: DataFrame | None = None) -> Dat
     raise ValueError(f"unknown variant {variant!r}")
 
 
-def songplays_upsert(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every play once, with the smallest matching catalog song id (or NULL ids),
-    numbered from 1 in play order.
+def upsert_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every play once, with the smallest matching catalog song id and its artist
+    id, or NULL ids when no song matches.
 
     The catalog is reduced to one row per match key first, so the join keeps
-    exactly one row per play; no side is forced to broadcast.
+    exactly one row per play; no side is forced to broadcast, and a hot song is
+    split across tasks by adaptive skew handling.
     """
     unique = dedupe_by_key(catalog, ["title", "artist_name", "duration"],
                            [F.col("song_id"), F.col("artist_id")]) \
         .select("title", "artist_name", "duration", "song_id", "artist_id")
-    matched = match_left(plays(log), unique, MATCH_KEYS)
+    return match_left(plays(log), unique, MATCH_KEYS)
+
+
+def songplays_upsert(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every play once with its matched ids (see ``upsert_matches``), numbered
+    from 1 in play order."""
+    matched = upsert_matches(log, catalog)
     rows = matched.select(*PLAY_COLUMNS, "userId", "song_id", "artist_id", "location", "userAgent")
     tie_break = [F.col(c) for c in ("userId", "song_id", "artist_id", "location", "userAgent")]
     numbered = dense_ids(rows, "songplay_id", [*play_order(), *tie_break], start=1)

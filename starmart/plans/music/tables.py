@@ -237,14 +237,24 @@ def _upsert_star(spark, root):
     return {n: spark.read.parquet(p) for n, p in paths.items()}
 
 
+def _upsert_plays(spark, root):
+    """The upsert fact's rows without their sequence ids (ids do not change counts)."""
+    song_files, log = _inputs(spark, root)
+    songs, artists = catalog.dim_songs(song_files, "upsert"), catalog.dim_artists(song_files, "upsert")
+    cat = catalog.song_catalog(songs, artists)
+    matched = activity.upsert_matches(log, cat).select(
+        "song_id", "artist_id", F.nullif(F.col("userId"), F.lit("")).try_cast("int").alias("user_id"))
+    return matched, cat, artists
+
+
 def top_songs_by_plays(spark, root):
-    star = _upsert_star(spark, root)
-    return reports.top_songs_by_plays(star["songplays"], catalog.song_catalog(star["songs"], star["artists"]))
+    matched, cat, _ = _upsert_plays(spark, root)
+    return reports.top_songs_by_plays(matched, cat)
 
 
 def top_artists_by_plays(spark, root):
-    star = _upsert_star(spark, root)
-    return reports.top_artists_by_plays(star["songplays"], star["artists"])
+    matched, _, artists = _upsert_plays(spark, root)
+    return reports.top_artists_by_plays(matched, artists)
 
 
 # Merges and appends --------------------------------------------------------------

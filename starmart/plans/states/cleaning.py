@@ -79,6 +79,17 @@ def clean_cities(raw: DataFrame, pivot_key: Sequence[str] = ("city",)) -> DataFr
     ).distinct()
 
 
+def city_state_codes(raw: DataFrame) -> DataFrame:
+    """The state codes (column ``state_code``) that ``clean_cities`` keeps, without
+    pivoting: its rows are exactly the complete raw rows, so their codes agree."""
+    return raw.dropna("any").select("state_code").distinct()
+
+
+def city_state_pairs(raw: DataFrame) -> DataFrame:
+    """The distinct (state, state_code) pairs of ``clean_cities``, without pivoting."""
+    return raw.dropna("any").select("state", "state_code").distinct()
+
+
 def _converted_arrivals(raw: DataFrame) -> list[Column]:
     cols = []
     for c in ARRIVAL_COLUMNS:
@@ -102,7 +113,8 @@ def clean_arrivals_cloud(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Arrivals with an end date (not 'D/S', not NULL) in a known state, converted:
     SAS day numbers to dates, date text to dates (bad text gives NULL), whole
     numbers to int and float ids to digit text. The state filter is a semi-join
-    against the cleaned cities, not a list collected to the driver."""
+    against the cities' state codes (any frame with a ``state_code`` column),
+    not a list collected to the driver."""
     kept = raw.where(F.col("dtaddto") != F.lit(OPEN_ENDED))
     known = conform_keys(kept, "i94addr", (cities, "state_code"))
     return known.select(*_converted_arrivals(known))

@@ -30,20 +30,23 @@ class _Star:
         self.raw = {n: raw.load(spark, root, n) for n in raw.STATES_TABLES}
         self.airports = cleaning.clean_airports(self.raw["airport_codes"])
         self.cities = cleaning.clean_cities(self.raw["city_demographics"])
+        # Key sets for semi-joins: the same codes as the cleaned cities, without the pivot.
+        self.city_codes = cleaning.city_state_codes(self.raw["city_demographics"])
+        self.city_pairs = cleaning.city_state_pairs(self.raw["city_demographics"])
         self.temperature = cleaning.clean_temperature(self.raw["state_temperature"])
-        self.arrivals = cleaning.clean_arrivals_cloud(self.raw["arrivals"], self.cities)
+        self.arrivals = cleaning.clean_arrivals_cloud(self.raw["arrivals"], self.city_codes)
 
     def dim_airports(self) -> DataFrame:
-        return model.dim_airports(self.airports, self.cities, self.arrivals)
+        return model.dim_airports(self.airports, self.city_codes, self.arrivals)
 
     def dim_cities(self) -> DataFrame:
         return model.dim_cities(self.cities, self.airports, self.arrivals)
 
     def dim_temperature(self) -> DataFrame:
-        return model.dim_temperature(self.temperature, self.cities, self.airports, self.arrivals)
+        return model.dim_temperature(self.temperature, self.city_pairs, self.airports, self.arrivals)
 
     def fact(self) -> DataFrame:
-        return model.fact_arrivals(self.arrivals, self.cities, self.airports)
+        return model.fact_arrivals(self.arrivals, self.city_codes, self.airports)
 
 
 def _written(spark: SparkSession, label: str, df: DataFrame, csv: bool = False) -> DataFrame:
@@ -131,7 +134,7 @@ def reconcile_temperature(spark, root):
     dimension's value and their difference."""
     s = _Star(spark, root)
     dim = s.dim_temperature()
-    raw_side = model.raw_temperature_by_season(s.raw["state_temperature"], s.cities)
+    raw_side = model.raw_temperature_by_season(s.raw["state_temperature"], s.city_pairs)
     report = checks.reconcile(raw_side, model.model_temperature_by_season(dim), ["state_code", "season"],
                               "reading", "model_mean")
     return report.select("state_code", "season", F.col("raw_rows").cast("long").alias("raw_rows"), "raw_mean",
@@ -142,7 +145,7 @@ def state_key_difference(spark, root):
     """State codes missing from at least one of cities, airports and raw arrivals."""
     s = _Star(spark, root)
     flags = presence_flags({
-        "cities": s.cities.select("state_code"),
+        "cities": s.city_codes,
         "airports": s.airports.select("region"),
         "arrivals": s.raw["arrivals"].select("i94addr"),
     })
