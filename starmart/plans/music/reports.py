@@ -101,3 +101,17 @@ def top_artists_by_plays(songplays: DataFrame, artists: DataFrame, k: int = 10)
     return top.join(artists.select("artist_id", "name"), "artist_id", "left").select(
         F.col("rank").cast("int").alias("rank"), "artist_id", "name", "plays", "listeners"
     )
+
+
+def late_log_rows(log: DataFrame) -> DataFrame:
+    """Per log file: its rows, the rows whose UTC event date is before the file's
+    date (delivered late), and the largest delay in days. Late rows explain why a
+    run-date slice and an event-date count differ."""
+    file_day = F.to_date(F.regexp_extract(F.col("log_file"), r"(\d{4}-\d{2}-\d{2})-events\.json$", 1))
+    event_day = F.to_date(from_epoch_ms(F.col("ts")))
+    delay = F.datediff(file_day, event_day)
+    return log.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > 0).alias("late_rows"),
+        F.greatest(F.max(delay), F.lit(0)).alias("max_delay_days"),
+    )

@@ -228,6 +228,10 @@ def unmatched_plays(spark, root):
     return reports.unmatched_plays(log, song_files)
 
 
+def late_log_rows(spark, root):
+    return reports.late_log_rows(_log(spark, root))
+
+
 def preview_plays(spark, root):
     return reports.preview_plays(_log(spark, root))
 

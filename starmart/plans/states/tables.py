@@ -196,3 +196,18 @@ def incomplete_rows(spark, root):
     use_job_settings(spark)
     cities = raw.load(spark, root, "city_demographics")
     return cities.where(any_missing(cities))
+
+
+def rejected_arrivals(spark, root):
+    """Arrivals that strict (single-site) parsing sets aside, with the first failing
+    column, so they can be corrected at the source rather than silently dropped."""
+    use_job_settings(spark)
+    _, bad = cleaning.clean_arrivals_local(raw.load(spark, root, "arrivals"))
+    return bad.select("cicid", "i94addr", "dtadfile_text", "dtaddto_text", "reason")
+
+
+def arrivals_by_port_and_mode(spark, root):
+    """Arrivals in the fact per port of entry and travel mode (1 air, 2 sea, 3 land,
+    9 not reported, kept as codes)."""
+    fact = _Star(spark, root).fact()
+    return fact.groupBy("i94port", "i94mode").agg(F.count(F.lit(1)).alias("arrivals"))

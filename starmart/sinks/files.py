@@ -15,16 +15,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
-                      cluster: bool = False) -> None:
+                      cluster: bool = False, writers: int | None = None) -> None:
     """Write Parquet partitioned by ``by``.
 
-    With ``cluster`` the rows are first hash-partitioned on ``by`` (one file per
-    directory, for small dimensions). Otherwise each task writes its own rows,
-    sorted by ``by`` so it opens one file per directory at a time; data that is
-    already range-partitioned on time gives few files per task.
+    With ``cluster`` the rows are first hash-partitioned on ``by``, giving one
+    file per directory (for small dimensions with many directories). The number
+    of writer tasks is explicit (``writers``, default the cluster's parallelism):
+    with a column-only repartition, adaptive execution would merge the small
+    shuffle into one task that then creates every directory alone. Otherwise
+    each task writes its own rows, sorted by ``by`` so it opens one file per
+    directory at a time; data already range-partitioned on time gives few files
+    per task.
     """
     if cluster:
-        df = df.repartition(*by)
+        n = writers or df.sparkSession.sparkContext.defaultParallelism
+        df = df.repartition(n, *by)
     else:
         df = df.sortWithinPartitions(*by)
     df.write.mode(mode).partitionBy(*by).parquet(path)
