@@ -8,6 +8,8 @@ later steps start from stored data rather than recomputing the lineage.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.music import activity, catalog, keyed, specs
@@ -103,18 +105,20 @@ def run_music_warehouse(spark: SparkSession, input_root: str, output_root: str,
 
 
 def run_keyed_tables(spark: SparkSession, input_root: str, output_root: str, fmt: str = "tables",
-                     buckets: int = 8) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Keyed music job: write the quoted CSV extract, recreate the three lookup
     tables empty, fill each laid out by its partition and clustering key, and
-    return each table's row count."""
+    return each table's row count. ``buckets`` defaults to the session's shuffle
+    partition count, so bucket files grow with the cluster rather than the data."""
     use_job_settings(spark)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     _, log = read_inputs(spark, input_root, fmt)
     root = output_root.rstrip("/")
     extract = keyed.event_extract(log)
     write_csv(extract, f"{root}/event_datafile", header=True, quote_all=True)
     extract = spark.read.option("header", True).option("escape", '"').schema(extract.schema) \
         .csv(f"{root}/event_datafile")
-    suffix = abs(hash(root)) % 10**10
+    suffix = zlib.crc32(root.encode("utf-8"))
     counts = None
     for name, (part, clus, values) in keyed.TABLES.items():
         table = keyed.query_table(extract, name)

@@ -68,39 +68,55 @@ def busiest(extract: DataFrame, keys: list[str], distinct: str | None = None) ->
     return counted.orderBy(F.col("_n").desc(), *[F.col(k).asc_nulls_last() for k in keys]).limit(1).drop("_n")
 
 
-def lookup(table: DataFrame, key: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose key columns equal the one-row ``key`` frame."""
-    return table.join(F.broadcast(key), key.columns, "left_semi")
+def lookup(table: DataFrame, key: dict) -> DataFrame:
+    """Rows of ``table`` whose key columns equal the given literal values.
+
+    Literal equality on the first partition-key column lets a bucketed table read
+    a single bucket (with ``spark.sql.sources.bucketing.autoBucketedScan.enabled``
+    off, see ``use_lookup_settings``)."""
+    cond = F.lit(True)
+    for column, value in key.items():
+        cond = cond & (F.col(column) == F.lit(value))
+    return table.where(cond)
+
+
+def use_lookup_settings(spark) -> None:
+    """Keep bucketed scans for key lookups so that bucket pruning applies."""
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+
+
+def _default_key(extract: DataFrame, keys: list[str], distinct: str | None = None) -> dict | None:
+    row = busiest(extract, keys, distinct).first()
+    return None if row is None else row.asDict()
 
 
 def song_at_session_item(extract: DataFrame, table: DataFrame, session: int | None = None,
                          item: int | None = None) -> DataFrame:
     """Artist, song and length heard at (session, item); default key: the busiest pair."""
-    spark = extract.sparkSession
     if session is None or item is None:
-        key = busiest(extract, ["sessionId", "itemInSession"])
+        key = _default_key(extract, ["sessionId", "itemInSession"])
     else:
-        key = spark.createDataFrame([(int(session), int(item))], "sessionId bigint, itemInSession int")
-    return lookup(table, key).select("sessionId", "itemInSession", "artist", "song", "length")
+        key = {"sessionId": int(session), "itemInSession": int(item)}
+    out = table.limit(0) if key is None else lookup(table, key)
+    return out.select("sessionId", "itemInSession", "artist", "song", "length")
 
 
 def user_session_playlist(extract: DataFrame, table: DataFrame, user: int | None = None,
                           session: int | None = None) -> DataFrame:
     """What a user played in a session, in item order; default key: the busiest pair."""
-    spark = extract.sparkSession
     if user is None or session is None:
-        key = busiest(extract.where(F.col("userId").isNotNull()), ["userId", "sessionId"])
+        key = _default_key(extract.where(F.col("userId").isNotNull()), ["userId", "sessionId"])
     else:
-        key = spark.createDataFrame([(int(user), int(session))], "userId int, sessionId bigint")
-    return lookup(table, key).select("itemInSession", "artist", "song", "firstName", "lastName") \
-        .orderBy("itemInSession")
+        key = {"userId": int(user), "sessionId": int(session)}
+    out = table.limit(0) if key is None else lookup(table, key)
+    return out.select("itemInSession", "artist", "song", "firstName", "lastName").orderBy("itemInSession")
 
 
 def listeners_of_song(extract: DataFrame, table: DataFrame, song: str | None = None) -> DataFrame:
     """Names of every user who listened to a title; default: the title with most listeners."""
-    spark = extract.sparkSession
     if song is None:
-        key = busiest(extract.where(F.col("song").isNotNull()), ["song"], distinct="userId")
+        key = _default_key(extract.where(F.col("song").isNotNull()), ["song"], distinct="userId")
     else:
-        key = spark.createDataFrame([(song,)], "song string")
-    return lookup(table, key).select("userId", "firstName", "lastName")
+        key = {"song": song}
+    out = table.limit(0) if key is None else lookup(table, key)
+    return out.select("userId", "firstName", "lastName")

@@ -9,6 +9,7 @@ stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from starmart.plans.music.inputs import plays, read_inputs, user_plays
 from starmart.plans.music.staging import STAGING_EVENTS, run_slice, stage_events, stage_songs
 from starmart.quality import checks
 from starmart.session import use_job_settings, work_dir
-from starmart.sinks.files import append_rows, reset_tables, write_parquet
+from starmart.sinks.files import append_rows, reset_tables, write_parquet, write_query_table
 from starmart.sinks.versioned import VersionedTable
 from starmart.sources import raw
 
@@ -178,31 +179,46 @@ def event_extract(spark, root):
     return spark.read.option("header", True).option("escape", '"').schema(extract.schema).csv(out)
 
 
+def _stored_query_table(spark, root, name):
+    """The extract and lookup table ``name``, stored bucketed by its partition key and
+    sorted by its clustering key."""
+    extract = keyed.event_extract(_log(spark, root))
+    out = work_dir(spark, f"keyed_{name}")
+    table_name = f"{name}_{zlib.crc32(out.encode('utf-8'))}"
+    part, clus, _ = keyed.TABLES[name]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_query_table(keyed.query_table(extract, name), table_name, out, part, clus, buckets)
+    return extract, spark.table(table_name)
+
+
 def session_item_table(spark, root):
-    return keyed.session_item_table(keyed.event_extract(_log(spark, root)))
+    return _stored_query_table(spark, root, "session_item")[1]
 
 
 def user_session_table(spark, root):
-    return keyed.user_session_table(keyed.event_extract(_log(spark, root)))
+    return _stored_query_table(spark, root, "user_session")[1]
 
 
 def song_listener_table(spark, root):
-    return keyed.song_listener_table(keyed.event_extract(_log(spark, root)))
+    return _stored_query_table(spark, root, "song_listener")[1]
 
 
 def song_at_session_item(spark, root, session: int | None = None, item: int | None = None):
-    extract = keyed.event_extract(_log(spark, root))
-    return keyed.song_at_session_item(extract, keyed.session_item_table(extract), session, item)
+    extract, table = _stored_query_table(spark, root, "session_item")
+    keyed.use_lookup_settings(spark)
+    return keyed.song_at_session_item(extract, table, session, item)
 
 
 def user_session_playlist(spark, root, user: int | None = None, session: int | None = None):
-    extract = keyed.event_extract(_log(spark, root))
-    return keyed.user_session_playlist(extract, keyed.user_session_table(extract), user, session)
+    extract, table = _stored_query_table(spark, root, "user_session")
+    keyed.use_lookup_settings(spark)
+    return keyed.user_session_playlist(extract, table, user, session)
 
 
 def listeners_of_song(spark, root, song: str | None = None):
-    extract = keyed.event_extract(_log(spark, root))
-    return keyed.listeners_of_song(extract, keyed.song_listener_table(extract), song)
+    extract, table = _stored_query_table(spark, root, "song_listener")
+    keyed.use_lookup_settings(spark)
+    return keyed.listeners_of_song(extract, table, song)
 
 
 # Reports -----------------------------------------------------------------------

@@ -81,7 +81,7 @@ def create_table_as(df: DataFrame, path: str, if_not_exists: bool = True) -> Non
 
 
 def write_query_table(df: DataFrame, name: str, path: str, partition_key: Sequence[str],
-                      cluster_key: Sequence[str], buckets: int = 8) -> None:
+                      cluster_key: Sequence[str], buckets: int) -> None:
     """Store a key-unique table laid out for one access path: bucketed by its
     partition key and sorted by partition and clustering key within each bucket.
     A lookup on the first partition-key column then reads one bucket."""

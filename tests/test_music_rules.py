@@ -111,3 +111,12 @@ def test_reports(spark):
     assert hours == {(0, "free"): 3, (0, "paid"): 1}
     summary = {r.user_id: (r.events, r.plays, r.seconds) for r in reports.session_summary(log).collect()}
     assert summary[1] == (4, 3, 3600.0)
+
+
+def test_lookup_reads_one_bucket(spark):
+    from starmart.plans.music import tables
+    from tests.support import data_root
+    df = tables.song_at_session_item(spark, data_root("sf0.001"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 1 out of" in text
+    assert df.count() == 1
