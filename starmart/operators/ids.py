@@ -27,8 +27,13 @@ def dense_ids(df: DataFrame, name: str, order: Sequence[Column], start: int = 0,
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
-    stored = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
+    # Rows equal in every order column are interchangeable; their input position
+    # breaks the tie, so range bounds can split even a huge group of copies.
+    spread = df.withColumn("_input_position", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_input_position")]
+    ranged = (spread.repartitionByRange(partitions, *full_order) if partitions
+              else spread.repartitionByRange(*full_order))
+    stored = ranged.sortWithinPartitions(*full_order).drop("_input_position").checkpoint(eager=True)
     placed = stored.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -121,3 +121,11 @@ def test_top_k_and_preview(spark):
     top = ordering.top_k(df, 3, [F.col("g").desc(), F.col("i")]).orderBy("rank").collect()
     assert [(r.rank, r.i) for r in top] == [(1, 4), (2, 9), (3, 14)]
     assert [r.i for r in ordering.preview(df, 2, [F.col("i").desc()]).collect()] == [19, 18]
+
+
+def test_dense_ids_spread_a_huge_group_of_copies(spark):
+    copies = spark.createDataFrame([(1, "same")] * 4000 + [(2, "other")], "k int, v string")
+    numbered = ids.dense_ids(copies, "n", [F.col("k"), F.col("v")], partitions=8)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 4000
+    assert sorted(r.n for r in numbered.collect()) == list(range(4001))
