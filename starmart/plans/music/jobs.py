@@ -62,9 +62,10 @@ def run_music_lake(spark: SparkSession, input_root: str, output_root: str, fmt:
     write_parquet(catalog.dim_artists(song_files, "lake"), paths["artists"])
     write_parquet(activity.dim_users(log, "lake"), paths["users"])
     write_partitioned(activity.dim_time(log, "lake"), paths["time"], ["year", "month"])
-    songs = spark.read.parquet(paths["songs"])
-    artists = spark.read.parquet(paths["artists"])
-    fact = activity.songplays_lake(log, catalog.song_catalog(songs, artists))
+    # The catalog is recomputed from the song records (the choice of record per id
+    # is deterministic) rather than re-listed from one folder per (year, artist).
+    cat = catalog.song_catalog(catalog.dim_songs(song_files, "lake"), catalog.dim_artists(song_files, "lake"))
+    fact = activity.songplays_lake(log, cat)
     write_partitioned(fact, paths["songplays"], ["year", "month"])
     return paths
 
