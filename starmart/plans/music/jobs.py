@@ -32,6 +32,13 @@ def _paths(output_root: str, names) -> dict[str, str]:
     return {n: f"{root}/{n}" for n in names}
 
 
+def _gate(spark: SparkSession, paths: dict[str, str], order, report_path: str) -> None:
+    """Write the non-empty report of the stored tables, then fail naming the first
+    empty one."""
+    write_parquet(check_nonempty({n: spark.read.parquet(paths[n]) for n in order}), report_path)
+    assert_nonempty(spark.read.parquet(report_path), order)
+
+
 def run_music_star_upsert(spark: SparkSession, input_root: str, output_root: str,
                           fmt: str = "tables") -> dict[str, str]:
     """Upsert-style star: first record wins for songs and artists, users keep first
@@ -47,8 +54,7 @@ def run_music_star_upsert(spark: SparkSession, input_root: str, output_root: str
     songs = spark.read.parquet(paths["songs"])
     artists = spark.read.parquet(paths["artists"])
     write_parquet(activity.songplays_upsert(log, catalog.song_catalog(songs, artists)), paths["songplays"])
-    tables = {n: spark.read.parquet(p) for n, p in paths.items()}
-    assert_nonempty(check_nonempty(tables), list(specs.UPSERT))
+    _gate(spark, paths, list(specs.UPSERT), f"{output_root.rstrip('/')}/checks/nonempty")
     return paths
 
 
@@ -100,8 +106,7 @@ def run_music_warehouse(spark: SparkSession, input_root: str, output_root: str,
                   .distinct(), paths["artists"])
     refresh_table(activity.dim_time(log, "warehouse", fact=fact), paths["time"])
     if gate:
-        report = check_nonempty({n: spark.read.parquet(p) for n, p in paths.items()})
-        assert_nonempty(report, specs.WAREHOUSE_GATE_ORDER)
+        _gate(spark, paths, specs.WAREHOUSE_GATE_ORDER, f"{output_root.rstrip('/')}/checks/nonempty")
     return paths
 
 
