@@ -126,6 +126,13 @@ def upsert_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return match_left(plays(log), unique, MATCH_KEYS)
 
 
+def time_from_songplays(songplays: DataFrame) -> DataFrame:
+    """Upsert time rows from the numbered upsert fact: the fact is numbered in play
+    order, and plays tied in that order share their time, so its ids serve as time
+    ids without sorting the plays again."""
+    return songplays.select(F.col("songplay_id").alias("time_id"), *_time_columns("start_time", "monday0"))
+
+
 def songplays_upsert(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every play once with its matched ids (see ``upsert_matches``), numbered
     from 1 in play order."""

@@ -50,10 +50,10 @@ def run_music_star_upsert(spark: SparkSession, input_root: str, output_root: str
     write_parquet(catalog.dim_songs(song_files, "upsert"), paths["songs"])
     write_parquet(catalog.dim_artists(song_files, "upsert"), paths["artists"])
     write_parquet(activity.dim_users(log, "upsert"), paths["users"])
-    write_parquet(activity.dim_time(log, "upsert"), paths["time"])
     songs = spark.read.parquet(paths["songs"])
     artists = spark.read.parquet(paths["artists"])
     write_parquet(activity.songplays_upsert(log, catalog.song_catalog(songs, artists)), paths["songplays"])
+    write_parquet(activity.time_from_songplays(spark.read.parquet(paths["songplays"])), paths["time"])
     _gate(spark, paths, list(specs.UPSERT), f"{output_root.rstrip('/')}/checks/nonempty")
     return paths
 

@@ -113,10 +113,26 @@ def reconcile(source: DataFrame, model: DataFrame, keys: Sequence[str], measure:
 
 
 def check_duplicates(df: DataFrame, name: str) -> DataFrame:
-    """Row count against distinct row count (NULLs equal to NULLs)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    ).select(F.lit(name).alias("table_name"), "row_count", "distinct_rows",
-             (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
+    """Row count against exact distinct row count (NULLs equal to NULLs).
+
+    Exact in two steps, so wide rows are not shuffled whole: rows are first
+    grouped by a 128-bit hash of all columns (two independent 64-bit hashes); a
+    hash held by one row is a distinct row. Only rows whose hash is shared are
+    then grouped by their full values, which settles copies and the (rare) hash
+    collisions alike. Partial aggregation collapses copies in each map task.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.select("*", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    per_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    single = per_hash.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
+                          F.count_if(F.col("_n") == 1).alias("_unique"))
+    shared = hashed.join(per_hash.where(F.col("_n") > 1).select("_h1", "_h2"), ["_h1", "_h2"], "left_semi")
+    exact = shared.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).agg(F.count(F.lit(1)).alias("_shared"))
+    both = single.unpivot([], ["row_count", "_unique"], "k", "v").unionByName(
+        exact.unpivot([], ["_shared"], "k", "v"))
+    totals = both.groupBy().pivot("k", ["row_count", "_unique", "_shared"]).agg(F.sum("v"))
+    return totals.select(
+        F.lit(name).alias("table_name"),
+        F.col("row_count").cast("long").alias("row_count"),
+        (F.col("_unique") + F.col("_shared")).cast("long").alias("distinct_rows"),
+        (F.col("row_count") - F.col("_unique") - F.col("_shared")).cast("long").alias("duplicate_rows"))

@@ -70,3 +70,12 @@ def test_profiles(spark):
     desc = {r.column_name: (r["count"], r.unique, r.top, r.freq)
             for r in profile.profile_describe({"t": t.select("s"), "e": empty_col}).collect()}
     assert desc == {"s": (3, 2, "x", 2), "e": (0, 0, None, None)}
+
+
+def test_duplicates_exact_for_copies_and_near_copies(spark):
+    rows = [(1, "a", 1.0)] * 50 + [(1, "a", 2.0), (None, None, None), (None, None, None), (2, "b", -0.0), (2, "b", 0.0)]
+    df = spark.createDataFrame(rows, "a int, b string, c double")
+    expected_distinct = df.distinct().count()
+    assert tuple(checks.check_duplicates(df, "t").first()) == ("t", 55, expected_distinct, 55 - expected_distinct)
+    empty = spark.createDataFrame([], "a int")
+    assert tuple(checks.check_duplicates(empty, "e").first()) == ("e", 0, 0, 0)
