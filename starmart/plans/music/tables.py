@@ -22,7 +22,7 @@ from starmart.plans.music.inputs import plays, read_inputs, user_plays
 from starmart.plans.music.staging import STAGING_EVENTS, run_slice, stage_events, stage_songs
 from starmart.quality import checks
 from starmart.session import use_job_settings, work_dir
-from starmart.sinks.files import append_rows, reset_tables, write_parquet, write_query_table
+from starmart.sinks.files import append_rows, refresh_table, reset_tables, write_parquet, write_query_table
 from starmart.sinks.versioned import VersionedTable
 from starmart.sources import raw
 
@@ -62,8 +62,15 @@ def dim_songs_lake(spark, root):
         .parquet(out).select(*catalog.SONG_COLUMNS)
 
 
+def _refreshed(spark, label, df):
+    """Drop and refill a table in full, then read it back."""
+    out = work_dir(spark, label)
+    refresh_table(df, out)
+    return spark.read.parquet(out)
+
+
 def dim_songs_warehouse(spark, root):
-    return catalog.dim_songs(_songs(spark, root), "warehouse")
+    return _refreshed(spark, "songs_warehouse", catalog.dim_songs(_songs(spark, root), "warehouse"))
 
 
 def dim_artists_upsert(spark, root):
@@ -77,7 +84,7 @@ def dim_artists_lake(spark, root):
 
 
 def dim_artists_warehouse(spark, root):
-    return catalog.dim_artists(_songs(spark, root), "warehouse")
+    return _refreshed(spark, "artists_warehouse", catalog.dim_artists(_songs(spark, root), "warehouse"))
 
 
 def dim_users_upsert(spark, root):
@@ -91,7 +98,7 @@ def dim_users_lake(spark, root):
 
 
 def dim_users_warehouse(spark, root):
-    return activity.dim_users(_log(spark, root), "warehouse")
+    return _refreshed(spark, "users_warehouse", activity.dim_users(_log(spark, root), "warehouse"))
 
 
 def dim_time_upsert(spark, root):
@@ -107,8 +114,10 @@ def dim_time_lake(spark, root):
 
 
 def dim_time_warehouse(spark, root):
+    """Time rows of the warehouse fact, refilled after the fact is loaded."""
     song_files, log = _inputs(spark, root)
-    return activity.dim_time(log, "warehouse", fact=activity.warehouse_fact_from_raw(log, song_files))
+    fact = _refreshed(spark, "songplays_warehouse", activity.warehouse_fact_from_raw(log, song_files))
+    return _refreshed(spark, "time_warehouse", activity.dim_time(log, "warehouse", fact=fact))
 
 
 def song_catalog(spark, root):

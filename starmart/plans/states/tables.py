@@ -17,7 +17,7 @@ from starmart.operators.relational import any_missing
 from starmart.plans.states import cleaning, jobs, model
 from starmart.quality import checks
 from starmart.session import use_job_settings, work_dir
-from starmart.sinks.files import write_csv, write_parquet
+from starmart.sinks.files import create_table_as, write_csv, write_parquet
 from starmart.sources import raw
 
 
@@ -96,16 +96,23 @@ def clean_arrivals_local(spark, root):
 
 # Star ---------------------------------------------------------------------------
 
+def _created(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
+    """Create a table from the query (skipped if it exists) and read it back."""
+    out = work_dir(spark, label)
+    create_table_as(df, out, if_not_exists=True)
+    return spark.read.parquet(out)
+
+
 def dim_airports(spark, root):
-    return _Star(spark, root).dim_airports()
+    return _created(spark, "dim_airports", _Star(spark, root).dim_airports())
 
 
 def dim_cities(spark, root):
-    return _Star(spark, root).dim_cities()
+    return _created(spark, "dim_cities", _Star(spark, root).dim_cities())
 
 
 def dim_temperature(spark, root):
-    return _Star(spark, root).dim_temperature()
+    return _created(spark, "dim_temperature", _Star(spark, root).dim_temperature())
 
 
 def build_states_star_cloud(spark, root):
