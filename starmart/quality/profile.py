@@ -24,7 +24,7 @@ def column_list(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
     return spark.createDataFrame(rows, COLUMN_LIST)
 
 
-def _as_text(df: DataFrame, name: str):
+def _as_text(df: DataFrame):
     """Column values as text, with floating-point zeros normalised so values that
     are equal as numbers are equal as text."""
     cols = []
@@ -40,7 +40,7 @@ def long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, value) for every cell of every table, as text."""
     parts = []
     for name, df in tables.items():
-        text = _as_text(df, name)
+        text = _as_text(df)
         parts.append(text.unpivot([], [f"`{c}`" for c in text.columns], "column_name", "value")
                      .select(F.lit(name).alias("table_name"), "column_name", "value"))
     return union_all(*parts)
@@ -65,7 +65,7 @@ def profile_cardinality_approx(tables: Mapping[str, DataFrame], lg_k: int = 14)
     """
     parts = []
     for name, df in tables.items():
-        text = _as_text(df, name)
+        text = _as_text(df)
         aliases = [f"c{i}" for i in range(len(text.columns))]
         one = text.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{c}`"), lg_k)).alias(a)
                          for c, a in zip(text.columns, aliases, strict=True)])

@@ -86,6 +86,17 @@ def render_run_path(template: str, run_date) -> str:
                            date=run_date.isoformat())
 
 
+def read_run_slice(spark: SparkSession, root: str, template: str, run_date, schema: T.StructType,
+                   path_column: str | None = None) -> DataFrame:
+    """Read only the file (or folder) that ``template`` names for ``run_date`` below
+    ``root``, as JSON lines with ``schema``; with ``path_column`` the rendered
+    relative path is kept on every row."""
+    relative = render_run_path(template, run_date)
+    fields = [f for f in schema.fields if f.name != path_column]
+    df = spark.read.schema(T.StructType(fields)).json(f"{root.rstrip('/')}/{relative}")
+    return df.withColumn(path_column, F.lit(relative)) if path_column else df
+
+
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",", names: Sequence[str] | None = None,
                   null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Header CSV with every column as text; null tokens become NULL."""

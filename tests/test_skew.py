@@ -1,7 +1,6 @@
 """A song holding most plays is split across tasks when the catalog is too large to
 broadcast: adaptive execution marks the join as skewed and splits the hot partition."""
 
-from pyspark.sql import functions as F
 
 from starmart.plans.music import activity
 from starmart.session import use_job_settings

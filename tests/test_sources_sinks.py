@@ -120,3 +120,14 @@ def test_query_table_is_bucketed_and_prunes_on_lookup(spark, scratch):
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of 4" in plan
     assert sorted(r.itemInSession for r in lookup.collect()) == [0, 1, 2]
+
+
+def test_run_slice_reads_only_the_run_dates_file(spark, scratch):
+    import datetime as dt
+    write_lines(f"{scratch}/log_data/2018/11/2018-11-15-events.json", [{"ts": 1}, {"ts": 2}])
+    write_lines(f"{scratch}/log_data/2018/11/2018-11-16-events.json", [{"ts": 3}])
+    schema = T.StructType([T.StructField("ts", T.LongType()), T.StructField("log_file", T.StringType())])
+    df = sources.read_run_slice(spark, scratch, "log_data/{year}/{month:02d}/{date}-events.json",
+                                dt.date(2018, 11, 15), schema, "log_file")
+    assert sorted((r.ts, r.log_file) for r in df.collect()) == [
+        (1, "log_data/2018/11/2018-11-15-events.json"), (2, "log_data/2018/11/2018-11-15-events.json")]
