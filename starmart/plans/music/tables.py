@@ -22,7 +22,15 @@ from starmart.plans.music.inputs import plays, read_inputs, user_plays
 from starmart.plans.music.staging import STAGING_EVENTS, run_slice, stage_events, stage_songs
 from starmart.quality import checks
 from starmart.session import use_job_settings, work_dir
-from starmart.sinks.files import append_rows, refresh_table, reset_tables, write_parquet, write_query_table
+from starmart.sinks.files import (
+    append_rows,
+    refresh_table,
+    reset_tables,
+    write_csv,
+    write_parquet,
+    write_partitioned,
+    write_query_table,
+)
 from starmart.sinks.versioned import VersionedTable
 from starmart.sources import raw
 
@@ -57,7 +65,7 @@ def dim_songs_upsert(spark, root):
 
 def dim_songs_lake(spark, root):
     out = work_dir(spark, "songs_lake")
-    jobs.write_partitioned(catalog.dim_songs(_songs(spark, root), "lake"), out, ["year", "artist_id"], cluster=True)
+    write_partitioned(catalog.dim_songs(_songs(spark, root), "lake"), out, ["year", "artist_id"], cluster=True)
     return spark.read.schema("song_id string, title string, duration double, year int, artist_id string") \
         .parquet(out).select(*catalog.SONG_COLUMNS)
 
@@ -107,7 +115,7 @@ def dim_time_upsert(spark, root):
 
 def dim_time_lake(spark, root):
     out = work_dir(spark, "time_lake")
-    jobs.write_partitioned(activity.dim_time(_log(spark, root), "lake"), out, ["year", "month"])
+    write_partitioned(activity.dim_time(_log(spark, root), "lake"), out, ["year", "month"])
     return spark.read.schema("time_id bigint, start_time timestamp, hour int, day int, week int, weekday int, "
                              "year int, month int").parquet(out) \
         .select("time_id", "start_time", "hour", "day", "week", "month", "year", "weekday")
@@ -184,7 +192,7 @@ def append_slice_rerun(spark, root, run_date: dt.date = SLICE_DATE):
 def event_extract(spark, root):
     out = work_dir(spark, "event_extract")
     extract = keyed.event_extract(_log(spark, root))
-    jobs.write_csv(extract, out, header=True, quote_all=True)
+    write_csv(extract, out, header=True, quote_all=True)
     return spark.read.option("header", True).option("escape", '"').schema(extract.schema).csv(out)
 
 
