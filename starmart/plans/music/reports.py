@@ -115,3 +115,42 @@ def late_log_rows(log: DataFrame) -> DataFrame:
         F.count_if(delay > 0).alias("late_rows"),
         F.greatest(F.max(delay), F.lit(0)).alias("max_delay_days"),
     )
+
+
+def shared_artist_names(song_files: DataFrame) -> DataFrame:
+    """Artist names used by more than one artist id. Plays carry only the name, so
+    such names can match songs of either artist."""
+    per_name = song_files.groupBy(F.col("artist_name").alias("name")).agg(
+        F.count_distinct("artist_id").alias("artist_ids"),
+        F.min("artist_id").alias("first_artist_id"),
+        F.max("artist_id").alias("last_artist_id"),
+        F.count(F.lit(1)).alias("song_records"),
+    )
+    return per_name.where(F.col("artist_ids") > 1)
+
+
+def reused_sessions(log: DataFrame) -> DataFrame:
+    """Session ids used by more than one user, with their users and rows: such
+    sessions make (sessionId, itemInSession) name rows of different users."""
+    rows = log.where(is_nonempty(F.col("userId")))
+    per_session = rows.groupBy("sessionId").agg(
+        F.count_distinct("userId").alias("users"), F.count(F.lit(1)).alias("rows"))
+    return per_session.where(F.col("users") > 1)
+
+
+def near_miss_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Plays whose title and artist name match a song record but whose length equals
+    none of those records' durations (a rounded or shifted length), per title and
+    artist: plays, distinct lengths seen and the smallest and largest duration."""
+    exact = song_files.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
+                              F.col("duration").alias("length")).distinct()
+    named = song_files.groupBy(F.col("title").alias("song"), F.col("artist_name").alias("artist")).agg(
+        F.min("duration").alias("min_duration"), F.max("duration").alias("max_duration"))
+    missed = plays(log).join(exact, ["song", "artist", "length"], "left_anti")
+    near = missed.join(named, ["song", "artist"], "inner")
+    return near.groupBy("song", "artist").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("length").alias("lengths"),
+        F.min("min_duration").alias("min_duration"),
+        F.max("max_duration").alias("max_duration"),
+    )

@@ -261,6 +261,19 @@ def unmatched_plays(spark, root):
     return reports.unmatched_plays(log, song_files)
 
 
+def shared_artist_names(spark, root):
+    return reports.shared_artist_names(_songs(spark, root))
+
+
+def reused_sessions(spark, root):
+    return reports.reused_sessions(_log(spark, root))
+
+
+def near_miss_plays(spark, root):
+    song_files, log = _inputs(spark, root)
+    return reports.near_miss_plays(log, song_files)
+
+
 def late_log_rows(spark, root):
     return reports.late_log_rows(_log(spark, root))
 
