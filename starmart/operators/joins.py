@@ -34,6 +34,23 @@ def match_left(events: DataFrame, catalog: DataFrame, pairs: Pairs) -> DataFrame
     return events.join(catalog, _condition(events, catalog, pairs), "left")
 
 
+def salted_match_left(events: DataFrame, catalog: DataFrame, pairs: Pairs, spread: Sequence[str],
+                      buckets: int) -> DataFrame:
+    """``match_left`` with explicit salting, for plans without adaptive skew handling
+    (such as streaming micro-batches).
+
+    Each catalog row is repeated once per salt value 0..buckets-1; each event
+    takes one salt from a hash of its ``spread`` columns. An event therefore meets
+    every catalog row of its key exactly once, while one hot key is spread over
+    ``buckets`` join partitions. The repeated side is the catalog, never the events.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt")
+    salted_catalog = catalog.select("*", salts)
+    salted_events = events.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets)))
+    cond = _condition(salted_events, salted_catalog, pairs) & (salted_events["_salt"] == salted_catalog["_salt"])
+    return salted_events.join(salted_catalog, cond, "left").drop(salted_events["_salt"]).drop(salted_catalog["_salt"])
+
+
 def lookup_first(events: DataFrame, catalog: DataFrame, pairs: Pairs, order: Sequence[Column]) -> DataFrame:
     """Exactly one row per event: the first catalog match by ``order``, or NULLs.
 

@@ -9,7 +9,7 @@ from starmart.functions.keys import hash_key
 from starmart.functions.text import user_id
 from starmart.functions.time import calendar_parts, from_epoch_ms, from_epoch_ms_seconds
 from starmart.operators.ids import dense_ids
-from starmart.operators.joins import match_inner, match_left
+from starmart.operators.joins import match_inner, match_left, salted_match_left
 from starmart.operators.aggregate import dedupe_by_key
 from starmart.plans.music.inputs import plays, user_plays
 from starmart.plans.music.staging import stage_events, stage_songs
@@ -175,13 +175,21 @@ def songplays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def songplays_warehouse(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+def songplays_warehouse(staged_events: DataFrame, staged_songs: DataFrame,
+                        salt_buckets: int | None = None) -> DataFrame:
     """Staged plays left-joined to staged song rows on title, artist name and
-    whole-second duration (fan-out kept), keyed by an MD5 of session and second."""
+    whole-second duration (fan-out kept), keyed by an MD5 of session and second.
+
+    With ``salt_buckets`` the join is salted (see ``joins.salted_match_left``), for
+    streaming micro-batches where adaptive skew handling does not run."""
     events = staged_events.where(F.col("page") == F.lit("NextSong"))
     songs = staged_songs.select("title", "artist_name", F.col("duration").alias("song_duration"),
                                 "song_id", "artist_id")
-    matched = match_left(events, songs, [("song", "title"), ("artist", "artist_name"), ("length", "song_duration")])
+    pairs = [("song", "title"), ("artist", "artist_name"), ("length", "song_duration")]
+    if salt_buckets:
+        matched = salted_match_left(events, songs, pairs, ["sessionid", "ts", "iteminsession"], salt_buckets)
+    else:
+        matched = match_left(events, songs, pairs)
     start = from_epoch_ms_seconds(F.col("ts"))
     return matched.select(
         hash_key(F.col("sessionid"), start).alias("playid"),

@@ -129,3 +129,15 @@ def test_dense_ids_spread_a_huge_group_of_copies(spark):
     sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 4000
     assert sorted(r.n for r in numbered.collect()) == list(range(4001))
+
+
+def test_salted_match_equals_plain_match(spark):
+    events = spark.createDataFrame([(i, "t" if i % 3 else "u", float(i % 2)) for i in range(300)] + [(999, None, 0.0)],
+                                   "id int, song string, length double")
+    catalog = spark.createDataFrame([("S1", "t", 0.0), ("S2", "t", 0.0), ("S3", "u", 1.0)],
+                                    "song_id string, title string, duration double")
+    pairs = [("song", "title"), ("length", "duration")]
+    plain = sorted(tuple(r) for r in joins.match_left(events, catalog, pairs).collect())
+    salted = joins.salted_match_left(events, catalog, pairs, ["id"], 7)
+    assert salted.columns == joins.match_left(events, catalog, pairs).columns
+    assert sorted(tuple(r) for r in salted.collect()) == plain
