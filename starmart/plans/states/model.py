@@ -24,7 +24,8 @@ def _one_place(c):
 
 def dim_airports(airports: DataFrame, cities: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Airports per region, for regions that also have cities and arrivals.
-    Aggregated first, so the semi-joins see one row per region."""
+    Aggregated first, so the semi-joins see one row per region. ``cities`` needs
+    only a ``state_code`` column and ``arrivals`` an ``i94addr`` column."""
     counts = airports.groupBy("region").agg(F.count("ident").alias("totalAirport"))
     return conform_keys(counts, "region", (cities, "state_code"), (arrivals, "i94addr"))
 
@@ -50,7 +51,8 @@ def seasonal_readings(temperature: DataFrame, measure: str = "AverageTemperature
 def dim_temperature(temperature: DataFrame, cities: DataFrame, airports: DataFrame,
                     arrivals: DataFrame) -> DataFrame:
     """Mean reading per season for each state code; states lacking a season drop,
-    as do states without a code, airports or arrivals."""
+    as do states without a code, airports or arrivals. ``cities`` needs only the
+    ``state`` and ``state_code`` columns (the name-to-code bridge)."""
     readings = seasonal_readings(temperature)
     wide = pivot_complete(readings, ["State"], "season", _one_place(exact_mean(F.col("reading"))),
                           SEASON_COLUMNS)
@@ -60,7 +62,8 @@ def dim_temperature(temperature: DataFrame, cities: DataFrame, airports: DataFra
 
 
 def fact_arrivals(arrivals: DataFrame, cities: DataFrame, airports: DataFrame) -> DataFrame:
-    """Arrivals whose state has cities and airports; temperature is not consulted."""
+    """Arrivals whose state has cities and airports; temperature is not consulted.
+    ``cities`` needs only a ``state_code`` column; both filters are semi-joins."""
     return conform_keys(arrivals, "i94addr", (cities, "state_code"), (airports, "region"))
 
 
