@@ -18,6 +18,7 @@ SETTINGS = {
 
 
 def test_hot_song_join_is_split(spark):
+    # Made-up catalog and plays: one song takes almost all plays.
     use_job_settings(spark)
     saved = {k: spark.conf.get(k, None) for k in SETTINGS}
     try:

@@ -1,4 +1,7 @@
-"""Cleaning and modelling rules of the states star, on small made-up rows."""
+"""Cleaning and modelling rules of the states star, on small made-up rows.
+
+Airports, cities, temperatures and arrival records below are invented for the
+tests; they describe no real place or traveller."""
 
 from starmart.plans.states import cleaning, model
 from starmart.sources import raw
