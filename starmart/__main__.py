@@ -28,8 +28,10 @@ BATCH = {
     "music-lake": lambda s, a: music_jobs.run_music_lake(s, a.input, a.output, a.format),
     "music-warehouse": lambda s, a: music_jobs.run_music_warehouse(s, a.input, a.output, a.format),
     "music-keyed": lambda s, a: music_jobs.run_keyed_tables(s, a.input, a.output, a.format).show(),
-    "states-cloud": lambda s, a: states_jobs.run_states_star_cloud(s, a.input, a.output),
-    "states-local": lambda s, a: states_jobs.run_states_star_local(s, a.input, a.output),
+    "states-cloud": lambda s, a: states_jobs.run_states_star_cloud(
+        s, a.input, a.output, "files" if a.format == "files" else "tables"),
+    "states-local": lambda s, a: states_jobs.run_states_star_local(
+        s, a.input, a.output, "files" if a.format == "files" else "tables"),
 }
 
 
@@ -38,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=[*BATCH, "songplays-stream", "users-stream"])
     parser.add_argument("input")
     parser.add_argument("output")
-    parser.add_argument("--format", default="tables", choices=["tables", "json"])
+    parser.add_argument("--format", default="tables", choices=["tables", "json", "files"],
+                        help="tables: one Parquet table per source; json (music) or files (states): source files")
     parser.add_argument("--checkpoint")
     parser.add_argument("--songs", help="root of the song records, for songplays-stream")
     parser.add_argument("--songs-format", default="tables", choices=["tables", "json"])

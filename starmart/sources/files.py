@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Tokens a delimited text source uses for a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+# Tokens that mark a missing value in delimited text by default. Sources that use
+# others (such as "NA") pass their own; "NA" is also a continent code.
+NULL_TOKENS = ("",)
+
+
+def snake_case(name: str) -> str:
+    """Header text as a column name: 'Median Age' and 'Foreign-born' give
+    'median_age' and 'foreign_born'."""
+    return "_".join("".join(ch if ch.isalnum() else " " for ch in name).lower().split())
 
 
 def relative_path(parts: int) -> Column:

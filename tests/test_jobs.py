@@ -100,3 +100,26 @@ def test_states_local_job_keeps_existing_dimensions_and_sets_rows_aside(spark, s
     total = raw.load(spark, data_root("sf0.01"), "arrivals").where(~F.col("dtaddto").eqNullSafe("D/S")).count()
     kept = spark.read.parquet(f"{out}/staging/immigration").count()
     assert kept + rejected.count() == total
+
+
+def test_states_jobs_read_source_files_like_tables(spark, scratch):
+    """The sf0.001 tables written out in their source-file layouts give the same star."""
+    root = data_root("sf0.001")
+    files_root = f"{scratch}/files"
+    raw.load(spark, root, "arrivals").write.parquet(f"{files_root}/arrivals")
+    for name, sep in (("airport_codes", ","), ("state_temperature", ",")):
+        raw.load(spark, root, name).write.option("header", True).option("sep", sep).option("escape", '"') \
+            .csv(f"{files_root}/{name}")
+    headers = {"city": "City", "state": "State", "median_age": "Median Age", "male_population": "Male Population",
+               "female_population": "Female Population", "total_population": "Total Population",
+               "number_of_veterans": "Number of Veterans", "foreign_born": "Foreign-born",
+               "average_household_size": "Average Household Size", "state_code": "State Code", "race": "Race",
+               "count": "Count"}
+    cities = raw.load(spark, root, "city_demographics")
+    cities.select(*[F.col(c).alias(h) for c, h in headers.items()]).write.option("header", True) \
+        .option("sep", ";").option("escape", '"').csv(f"{files_root}/city_demographics")
+    for runner in (states_jobs.run_states_star_cloud, states_jobs.run_states_star_local):
+        a = runner(spark, root, f"{scratch}/{runner.__name__}/a")
+        b = runner(spark, files_root, f"{scratch}/{runner.__name__}/b", fmt="files")
+        for name in ("dim_airports", "dim_cities", "dim_temperature", "fact_immigration"):
+            assert rows(spark, a[name]) == rows(spark, b[name]), name

@@ -68,8 +68,12 @@ def test_csv_text_reader_maps_null_tokens(spark, scratch):
     os.makedirs(f"{scratch}/c")
     with open(f"{scratch}/c/a.csv", "w") as fh:
         fh.write('City;Count\n"Hill, The";NA\nRome;\n')
-    df = sources.read_csv_text(spark, f"{scratch}/c", sep=";")
-    assert [tuple(r) for r in df.collect()] == [("Hill, The", None), ("Rome", None)]
+    default = sources.read_csv_text(spark, f"{scratch}/c", sep=";")
+    assert [tuple(r) for r in default.collect()] == [("Hill, The", "NA"), ("Rome", None)]
+    tokens = sources.read_csv_text(spark, f"{scratch}/c", sep=";", null_tokens=("", "NA"))
+    assert [tuple(r) for r in tokens.collect()] == [("Hill, The", None), ("Rome", None)]
+    assert sources.snake_case("Foreign-born") == "foreign_born"
+    assert sources.snake_case("Median Age") == "median_age"
 
 
 def test_stage_csv_fails_on_malformed_row(spark, scratch):
