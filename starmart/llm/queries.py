@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, jaccard, language, lattice, lines, packing, shard, toxicity
+from starmart.llm import decontaminate, jaccard, language, lattice, lines, packing, shard, toxicity, warc
 
 
 def _bucket(id_col: str, of: int) -> Column:
@@ -71,3 +71,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return jaccard.near_duplicates(_read(spark, root, "documents"), width=5, percent=80)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to a WARC archive and read back, with repeated payloads stored once."""
+    return warc.archive_pages(_read(spark, root, "pages"))
