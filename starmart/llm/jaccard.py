@@ -21,35 +21,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components, split_groups
-from starmart.llm.text import runs, texts, words
+from starmart.llm.text import mix, runs, word_hashes
 from starmart.session import work_dir
 
-PRIME = np.uint64(0x9E3779B97F4A7C15)
+def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Per text the sorted distinct 64-bit hashes of all runs of ``width`` words (a shorter text is one run)."""
+    for hashes, counts in word_hashes(column):
+        rolled = _runs_of(hashes, width)
+        end = 0
+        for count in counts.tolist():
+            start, end = end, end + count
+            yield np.unique(rolled[start:end - width + 1] if count >= width else _runs_of(hashes[start:end], count))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a number of words."""
-
-    limit = 500_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: bytes, width: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of all runs of ``width`` words (a shorter text is one run)."""
-    parts = words(text)
-    if not parts:
+def _runs_of(hashes: np.ndarray, width: int) -> np.ndarray:
+    if not width or len(hashes) < width:
         return np.empty(0, dtype=np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, parts), dtype=np.uint64, count=len(parts))
-    span = min(width, len(codes))
-    out = np.full(len(codes) - span + 1, span, dtype=np.uint64)
-    for at in range(span):
-        out = (out ^ (out >> np.uint64(29))) * PRIME + codes[at:len(codes) - span + 1 + at]
-    return np.unique(out ^ (out >> np.uint64(32)))
+    n = len(hashes) - width + 1
+    out = np.full(n, width, dtype=np.uint64)
+    for at in range(width):
+        out = mix(out) + hashes[at:at + n]
+    return mix(out)
 
 
 def set_class(found: np.ndarray) -> int:
@@ -114,9 +106,8 @@ def _describe(docs: DataFrame, width: int, seen: int, id_col: str, text_col: str
     """Per document its set's size and class; with the first row of each batch also the
     shingles found in at least ``seen`` of its documents, their counts and least classes."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingles(text, width, hashes) for text in texts(batch.column(1))]
+            sets = list(shingle_sets(batch.column(1), width))
             classes = np.array([set_class(s) for s in sets], dtype=np.int64)
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             everything = np.concatenate([*sets, np.empty(0, dtype=np.uint64)])
@@ -147,11 +138,10 @@ def _rare_shingles(docs: DataFrame, width: int, percent: int, common: dict[str,
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known = WordHashes(), shared.value
+        known = shared.value
         for batch in batches:
             out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-            for text in texts(batch.column(0)):
-                found = shingles(text, width, hashes)
+            for found in shingle_sets(batch.column(0), width):
                 if not len(found):
                     continue
                 length = len(found) - required(len(found), percent) + 1
@@ -213,12 +203,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     tasks = split_groups(members, ["group"], "class", "size", group_limit).withColumnRenamed("first_id", "_first")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for group in runs(batches, ["group", "part_a", "part_b"]):
             sets: dict[int, tuple[np.ndarray, int]] = {}
-            for text, own, part in zip(texts(group.column("text").combine_chunks()), group.column("class").to_pylist(),
+            for found, own, part in zip(shingle_sets(group.column("text").combine_chunks(), width), group.column("class").to_pylist(),
                                        group.column("part").to_pylist(), strict=True):
-                if own not in sets and set_class(found := shingles(text, width, hashes)) == own:
+                if own not in sets and set_class(found) == own:
                     sets[own] = found, part
             if len(sets) > 1:
                 ids, part_a, part_b = list(sets), group.column("part_a")[0].as_py(), group.column("part_b")[0].as_py()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, jaccard, language, lattice, lines, packing, shard, toxicity, warc
+from starmart.llm import decontaminate, jaccard, language, lattice, lines, ngrams, packing, shard, toxicity, warc
+from starmart.llm.store import import_on_workers
 
 
 def _bucket(id_col: str, of: int) -> Column:
@@ -14,6 +15,7 @@ def _bucket(id_col: str, of: int) -> Column:
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    import_on_workers(spark)
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
@@ -76,3 +78,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to a WARC archive and read back, with repeated payloads stored once."""
     return warc.archive_pages(_read(spark, root, "pages"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a trigram model; a tenth of the documents is held out from training."""
+    docs = _read(spark, root, "documents").select("doc_id", "text", (_bucket("doc_id", 10) == 0).alias("held_out"))
+    return ngrams.score(docs, ngrams.train(docs.where(~F.col("held_out")))).drop("text")

@@ -14,19 +14,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.text import mix
 from starmart.operators.ids import dense_ids
 
 ROUNDS = 6
 
 
-def _mix(values: np.ndarray, key: int) -> np.ndarray:
-    """A 64-bit finaliser: every input bit changes about half of the output bits."""
-    x = values + np.uint64(key)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 class Permutation:
     """A seeded permutation of 0..n-1 that is computed value by value."""
 
@@ -34,15 +27,15 @@ class Permutation:
         self.n = n
         self.half = np.uint64(max(1, (max(n - 1, 1).bit_length() + 1) // 2))
         self.mask = np.uint64((1 << int(self.half)) - 1)
-        self.keys = [int(k) for k in _mix(np.arange(1, ROUNDS + 1, dtype=np.uint64), seed % 2**63)]
+        self.keys = [int(k) for k in mix(np.arange(1, ROUNDS + 1, dtype=np.uint64), seed % 2**63)]
 
     def _pass(self, values: np.ndarray, keys: list[int], back: bool) -> np.ndarray:
         left, right = values >> self.half, values & self.mask
         for key in keys:
             if back:
-                left, right = right ^ (_mix(left, key) & self.mask), left
+                left, right = right ^ (mix(left, key) & self.mask), left
             else:
-                left, right = right, left ^ (_mix(right, key) & self.mask)
+                left, right = right, left ^ (mix(right, key) & self.mask)
         return (left << self.half) | right
 
     def _walk(self, values: np.ndarray, keys: list[int], back: bool) -> np.ndarray:

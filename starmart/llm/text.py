@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +17,56 @@ def texts(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
-def words(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, with A-Z lower-cased and all other bytes unchanged."""
-    return text.lower().split()
+def mix(values: np.ndarray, key: int = 0) -> np.ndarray:
+    """A 64-bit finaliser: every input bit changes about half of the output bits."""
+    x = values + np.uint64(key)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+BASE = 0x9E3779B97F4A7C15
+LETTERS = mix(np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8).astype(np.uint64) + np.uint64(1))
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def word_hashes(column: pa.Array, slice_bytes: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """64-bit hashes of all words of a text column, and how many each text has.
+
+    Words stand between ASCII white space, with A-Z lower-cased; a NULL text has none. Comes in
+    slices of whole texts. A word's hash is a polynomial of its letters, cut out of the running
+    sum over the slice, so no word is handled alone.
+    """
+    array = pc.fill_null(column.cast(pa.large_binary()), b"")
+    if not len(array):
+        return
+    ends = np.frombuffer(array.buffers()[1], dtype=np.int64)[array.offset:array.offset + len(array) + 1]
+    data = np.frombuffer(array.buffers()[2] or b"", dtype=np.uint8)
+    power = back = np.empty(0, dtype=np.uint64)
+    first = 0
+    while first < len(array):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_bytes, side="right")) - 1)
+        part, edges = data[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
+        if len(part) > len(power):
+            power, back = _powers(BASE, len(part)), _powers(pow(BASE, -1, 2**64), len(part))
+        letter = np.append(~BLANK[part], False)
+        begins, stops = letter.copy(), letter[:-1].copy()
+        begins[1:] &= ~letter[:-1]
+        stops &= ~letter[1:]
+        inner = edges[:-1][edges[:-1] < edges[1:]]  # where texts that are not empty begin
+        begins[inner] = letter[inner]
+        inner = edges[1:][edges[:-1] < edges[1:]] - 1
+        stops[inner] = letter[inner]
+        begins, stops = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(LETTERS[part] * power[:len(part)], dtype=np.uint64)])
+        yield mix((sums[stops] - sums[begins]) * back[begins]), np.diff(np.searchsorted(begins, edges))
+        first = last
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
