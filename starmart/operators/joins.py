@@ -36,8 +36,8 @@ def match_left(events: DataFrame, catalog: DataFrame, pairs: Pairs) -> DataFrame
 
 def salted_match_left(events: DataFrame, catalog: DataFrame, pairs: Pairs, spread: Sequence[str],
                       buckets: int) -> DataFrame:
-    """``match_left`` with explicit salting, for plans without adaptive skew handling
-    (such as streaming micro-batches).
+    """``match_left`` with explicit salting, for keys too hot for
+    adaptive skew handling.
 
     Each catalog row is repeated once per salt value 0..buckets-1; each event
     takes one salt from a hash of its ``spread`` columns. An event therefore meets
@@ -67,10 +67,13 @@ def enrich_left(df: DataFrame, wide: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def conform_keys(df: DataFrame, key: str, *others: tuple[DataFrame, str]) -> DataFrame:
-    """Keep rows whose ``key`` occurs in every other table (NULL keys drop)."""
+    """Keep rows whose ``key`` occurs in every other table (NULL keys drop).
+
+    The other tables are reduced to their distinct keys before any exchange, so a key
+    that most of their rows share costs one row per task."""
     out = df
     for other, other_key in others:
-        keys = other.select(F.col(other_key).alias("_conform_key")).where(F.col("_conform_key").isNotNull())
+        keys = other.select(F.col(other_key).alias("_conform_key")).where(F.col("_conform_key").isNotNull()).distinct()
         out = out.join(keys, out[key] == keys["_conform_key"], "left_semi")
     return out
 

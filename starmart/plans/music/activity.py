@@ -181,7 +181,7 @@ def songplays_warehouse(staged_events: DataFrame, staged_songs: DataFrame,
     whole-second duration (fan-out kept), keyed by an MD5 of session and second.
 
     With ``salt_buckets`` the join is salted (see ``joins.salted_match_left``), for
-    streaming micro-batches where adaptive skew handling does not run."""
+    songs too hot for adaptive skew handling."""
     events = staged_events.where(F.col("page") == F.lit("NextSong"))
     songs = staged_songs.select("title", "artist_name", F.col("duration").alias("song_duration"),
                                 "song_id", "artist_id")

@@ -121,9 +121,7 @@ def run_keyed_tables(spark: SparkSession, input_root: str, output_root: str, fmt
     _, log = read_inputs(spark, input_root, fmt)
     root = output_root.rstrip("/")
     extract = keyed.event_extract(log)
-    write_csv(extract, f"{root}/event_datafile", header=True, quote_all=True)
-    extract = spark.read.option("header", True).option("escape", '"').schema(extract.schema) \
-        .csv(f"{root}/event_datafile")
+    write_csv(extract, f"{root}/event_datafile", header=True)
     suffix = zlib.crc32(root.encode("utf-8"))
     counts = None
     for name, (part, clus, values) in keyed.TABLES.items():

@@ -32,16 +32,22 @@ UPSERT = {
 
 _TEXT_256 = 256
 
+
+def _texts(columns: T.StructType) -> dict[str, int]:
+    """The usual limit for each text column."""
+    return {f.name: _TEXT_256 for f in columns.fields if f.dataType == S}
+
+
 WAREHOUSE = {
-    "staging_events": TableSpec("staging_events", STAGING_EVENTS),
-    "staging_songs": TableSpec("staging_songs", STAGING_SONGS),
+    "staging_events": TableSpec("staging_events", STAGING_EVENTS, max_length=_texts(STAGING_EVENTS), int_range=("sessionid",)),
+    "staging_songs": TableSpec("staging_songs", STAGING_SONGS, max_length=_texts(STAGING_SONGS)),
     "songplays": TableSpec("songplays", schema(("playid", S), ("start_time", TS), ("userid", I), ("level", S),
                                                ("songid", S), ("artistid", S), ("sessionid", L),
                                                ("location", S), ("user_agent", S)),
                            key=("playid",), not_null=("playid", "start_time", "userid"),
                            max_length={"playid": 32, "level": _TEXT_256, "songid": _TEXT_256,
                                        "artistid": _TEXT_256, "location": _TEXT_256,
-                                       "user_agent": _TEXT_256}),
+                                       "user_agent": _TEXT_256}, int_range=("sessionid",)),
     "users": TableSpec("users", schema(("userid", I), ("first_name", S), ("last_name", S), ("gender", S),
                                        ("level", S)),
                        key=("userid",), not_null=("userid",),
@@ -56,7 +62,8 @@ WAREHOUSE = {
                          max_length={"artist_id": _TEXT_256, "name": _TEXT_256, "location": _TEXT_256}),
     "time": TableSpec("time", schema(("start_time", TS), ("hour", I), ("day", I), ("week", I), ("month", S),
                                      ("year", I), ("weekday", S)),
-                      key=("start_time",), not_null=("start_time",)),
+                      key=("start_time",), not_null=("start_time",),
+                      max_length={"month": _TEXT_256, "weekday": _TEXT_256}),
 }
 
 # Order in which the warehouse gate inspects its tables.

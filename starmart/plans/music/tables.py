@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import zlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from starmart.sinks.files import (
     write_partitioned,
     write_query_table,
 )
+from starmart.sources.files import read_written_csv
 from starmart.sinks.versioned import VersionedTable
 from starmart.sources import raw
 
@@ -192,8 +194,8 @@ def append_slice_rerun(spark, root, run_date: dt.date = SLICE_DATE):
 def event_extract(spark, root):
     out = work_dir(spark, "event_extract")
     extract = keyed.event_extract(_log(spark, root))
-    write_csv(extract, out, header=True, quote_all=True)
-    return spark.read.option("header", True).option("escape", '"').schema(extract.schema).csv(out)
+    write_csv(extract, out, header=True)
+    return read_written_csv(spark, out, extract.schema, header=True)
 
 
 def _stored_query_table(spark, root, name):
@@ -322,6 +324,13 @@ def merge_songs_insert_ignore(spark, root):
     return table.read()
 
 
+def _user_batch(plays):
+    """Each user's first names and gender, and last level, among the given plays."""
+    return activity.user_first_last(plays).select(
+        "user_id", F.col("first.first_name").alias("first_name"), F.col("first.last_name").alias("last_name"),
+        F.col("first.gender").alias("gender"), F.col("last.level").alias("level"))
+
+
 def merge_users_upsert(spark, root):
     """Users loaded from plays before a cut-off time, then the later plays merged:
     stored users keep names and take the batch's last level; new users are added."""
@@ -331,11 +340,7 @@ def merge_users_upsert(spark, root):
     early, later = user_plays(log).where(ts < cut), user_plays(log).where(~(ts < cut))
     table = VersionedTable(spark, work_dir(spark, "users_versions"))
     table.commit(activity.dim_users(early, "upsert"))
-    ends = activity.user_first_last(later)
-    first = ends.select("user_id", F.col("first.first_name").alias("first_name"),
-                        F.col("first.last_name").alias("last_name"), F.col("first.gender").alias("gender"))
-    last = ends.select("user_id", F.col("last.level").alias("level"))
-    merged = upsert_columns(table.read(), first, last, ["user_id"], ["first_name", "last_name", "gender"], ["level"])
+    merged = upsert_columns(table.read(), _user_batch(later), ["user_id"], ["first_name", "last_name", "gender"], ["level"])
     table.commit(merged)
     return table.read()
 
@@ -375,8 +380,11 @@ def _warehouse_tables(spark, root):
 
 
 def check_nonempty(spark, root):
-    tables = _warehouse_tables(spark, root)
-    return checks.check_nonempty({n: tables[n] for n in specs.WAREHOUSE_GATE_ORDER})
+    """Run the warehouse job with its gate: the stored report, or an error naming the
+    first empty table."""
+    out = work_dir(spark, "music_warehouse")
+    jobs.run_music_warehouse(spark, root, out, gate=True)
+    return spark.read.parquet(f"{out}/checks/nonempty")
 
 
 def check_primary_key(spark, root):
@@ -387,8 +395,17 @@ def check_primary_key(spark, root):
 
 
 def check_contract(spark, root):
-    star = _upsert_star(spark, root)
-    return union_all(*[checks.check_contract(star[n], s) for n, s in specs.UPSERT.items()])
+    """The upsert star and the warehouse tables (named ``warehouse_...``) against their specs."""
+    star, warehouse = _upsert_star(spark, root), _warehouse_tables(spark, root)
+    return union_all(*[checks.check_contract(star[n], s) for n, s in specs.UPSERT.items()],
+                     *[checks.check_contract(warehouse[n], replace(s, name=f"warehouse_{n}"))
+                       for n, s in specs.WAREHOUSE.items()])
+
+
+def check_warehouse_contract(spark, root):
+    """Rows of each warehouse table that a database with the declared columns would reject."""
+    tables = _warehouse_tables(spark, root)
+    return union_all(*[checks.count_violations(tables[n], s) for n, s in specs.WAREHOUSE.items()])
 
 
 def check_idempotent(spark, root):
@@ -406,16 +423,11 @@ def check_idempotent(spark, root):
                                     F.col("artist_location").alias("location"),
                                     F.col("artist_latitude").alias("latitude"),
                                     F.col("artist_longitude").alias("longitude"), "file_name")
-    ends = activity.user_first_last(user_plays(log))
     replayed = {
         "songs": insert_ignore(stored["songs"], song_files, ["song_id"], catalog.record_order()),
         "artists": insert_ignore(stored["artists"], artist_rows, ["artist_id"],
                                  [F.col("file_name"), F.col("name"), F.col("location")]),
         "users": upsert_columns(
-            stored["users"],
-            ends.select("user_id", F.col("first.first_name").alias("first_name"),
-                        F.col("first.last_name").alias("last_name"), F.col("first.gender").alias("gender")),
-            ends.select("user_id", F.col("last.level").alias("level")),
-            ["user_id"], ["first_name", "last_name", "gender"], ["level"]),
+            stored["users"], _user_batch(user_plays(log)), ["user_id"], ["first_name", "last_name", "gender"], ["level"]),
     }
     return union_all(*[checks.check_idempotent(stored[n], replayed[n], n) for n in ("songs", "artists", "users")])

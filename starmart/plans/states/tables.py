@@ -18,6 +18,7 @@ from starmart.plans.states import cleaning, jobs, model
 from starmart.quality import checks
 from starmart.session import use_job_settings, work_dir
 from starmart.sinks.files import create_table_as, write_csv, write_parquet
+from starmart.sources.files import read_written_csv
 from starmart.sources import raw
 
 
@@ -53,7 +54,7 @@ def _written(spark: SparkSession, label: str, df: DataFrame, csv: bool = False)
     out = work_dir(spark, label)
     if csv:
         write_csv(df, out, header=False)
-        return spark.read.schema(df.schema).option("escape", '"').csv(out)
+        return read_written_csv(spark, out, df.schema, header=False)
     write_parquet(df, out)
     return spark.read.parquet(out)
 

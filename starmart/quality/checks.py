@@ -115,24 +115,27 @@ def reconcile(source: DataFrame, model: DataFrame, keys: Sequence[str], measure:
 def check_duplicates(df: DataFrame, name: str) -> DataFrame:
     """Row count against exact distinct row count (NULLs equal to NULLs).
 
-    Exact in two steps, so wide rows are not shuffled whole: rows are first
-    grouped by a 128-bit hash of all columns (two independent 64-bit hashes); a
-    hash held by one row is a distinct row. Only rows whose hash is shared are
-    then grouped by their full values, which settles copies and the (rare) hash
-    collisions alike. Partial aggregation collapses copies in each map task.
+    One grouping over all columns; copies collapse in each map task before the exchange.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    hashed = df.select("*", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
-    per_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-    single = per_hash.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
-                          F.count_if(F.col("_n") == 1).alias("_unique"))
-    shared = hashed.join(per_hash.where(F.col("_n") > 1).select("_h1", "_h2"), ["_h1", "_h2"], "left_semi")
-    exact = shared.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).agg(F.count(F.lit(1)).alias("_shared"))
-    both = single.unpivot([], ["row_count", "_unique"], "k", "v").unionByName(
-        exact.unpivot([], ["_shared"], "k", "v"))
-    totals = both.groupBy().pivot("k", ["row_count", "_unique", "_shared"]).agg(F.sum("v"))
-    return totals.select(
-        F.lit(name).alias("table_name"),
-        F.col("row_count").cast("long").alias("row_count"),
-        (F.col("_unique") + F.col("_shared")).cast("long").alias("distinct_rows"),
-        (F.col("row_count") - F.col("_unique") - F.col("_shared")).cast("long").alias("duplicate_rows"))
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    return groups.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).select(
+        F.lit(name).alias("table_name"), "row_count", "distinct_rows",
+        (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
+
+
+def count_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows that break each rule of ``spec``: 'null', 'length' (bytes) and 'range' (32 bits).
+
+    Kept rules are listed with 0. NULL breaks only 'null'. Column types that differ from the
+    declared ones raise an error.
+    """
+    types, declared = dict(df.dtypes), {f.name: f.dataType.simpleString() for f in spec.schema.fields}
+    if types != declared:
+        raise QualityError(f"columns of {spec.name} are {types}, declared are {declared}")
+    rules = [*((c, "null", F.col(c).isNull()) for c in spec.not_null),
+             *((c, "length", F.octet_length(c) > n) for c, n in spec.max_length.items()),
+             *((c, "range", ~F.col(c).between(-2**31, 2**31 - 1)) for c in spec.int_range)]
+    counts = df.agg(*[F.count_if(broken).alias(f"_{i}") for i, (_, _, broken) in enumerate(rules)])
+    rows = F.explode(F.array(*[F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"_{i}").alias("violations"))
+                               for i, (column, rule, _) in enumerate(rules)]))
+    return counts.select(rows.alias("r")).select(F.lit(spec.name).alias("table_name"), "r.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -33,7 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder comes from the session (``SparkContext.getCheckpointDir`` or the
     ``spark.checkpoint.dir`` setting). Only when neither is set, as in a local
-    session, a private folder is created and registered.
+    session, a private folder is created and registered; on a cluster that is an error,
+    because each executor would write to a disk of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="starmart-checkpoints-")
         log.warning("spark.checkpoint.dir is unset; using %s", configured)
     sc.setCheckpointDir(configured)

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# What stands for NULL in the CSV files written here.
+NULL_TEXT = "\\N"
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write Parquet with ``overwrite``, ``append``, ``ignore`` (no-op when present) or ``error``."""
     df.write.mode(mode).parquet(path)
@@ -35,17 +39,20 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     df.write.mode(mode).partitionBy(*by).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool, quote_all: bool = False,
-              mode: str = "overwrite") -> None:
-    """UTF-8 CSV; doubled quotes escape quotes and surrounding spaces are kept, so
-    commas, quotes, accents and padding survive a round trip. (CSV cannot tell an
-    empty string from NULL: both read back as NULL.)"""
+def write_csv(df: DataFrame, path: str, header: bool, mode: str = "overwrite") -> None:
+    """UTF-8 CSV that ``starmart.sources.files.read_written_csv`` reads back unchanged.
+
+    All fields are quoted, doubled quotes escape quotes, surrounding spaces are kept and NULL is written as
+    ``NULL_TEXT``, so commas, quotes, line breaks, padding and empty text all survive.
+    Only a text that equals ``NULL_TEXT`` comes back as NULL."""
     (df.write.mode(mode)
        .option("header", header)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
-       .option("quoteAll", quote_all)
+       .option("quoteAll", True)
        .option("escape", '"')
+       .option("nullValue", NULL_TEXT)
+       .option("lineSep", "\n")
        .option("encoding", "UTF-8")
        .csv(path))
 
@@ -84,8 +91,9 @@ def write_query_table(df: DataFrame, name: str, path: str, partition_key: Sequen
                       cluster_key: Sequence[str], buckets: int) -> None:
     """Store a key-unique table laid out for one access path: bucketed by its
     partition key and sorted by partition and clustering key within each bucket.
-    A lookup on the first partition-key column then reads one bucket."""
-    (df.write.mode("overwrite")
+    A lookup on the partition key then reads one bucket. Rows are dealt to tasks
+    by bucket first, so there is one file for each."""
+    (df.repartition(buckets, *partition_key).write.mode("overwrite")
        .bucketBy(buckets, *partition_key)
        .sortBy(*partition_key, *cluster_key)
        .option("path", path)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sinks.files import NULL_TEXT
+
 # Tokens that mark a missing value in delimited text by default. Sources that use
 # others (such as "NA") pass their own; "NA" is also a continent code.
 NULL_TOKENS = ("",)
@@ -106,9 +108,10 @@ def read_run_slice(spark: SparkSession, root: str, template: str, run_date, sche
 
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",", names: Sequence[str] | None = None,
                   null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Header CSV with every column as text; null tokens become NULL."""
+    """Header CSV with every column as text; null tokens become NULL. Fields may hold
+    line breaks, so a file is read by one task: large sources should come in many files."""
     reader = spark.read.option("header", True).option("sep", sep).option("escape", '"') \
-        .option("multiLine", False)
+        .option("multiLine", True)
     if names is not None:
         reader = reader.schema(text_schema(names)).option("enforceSchema", False)
     df = reader.csv(path)
@@ -125,6 +128,13 @@ def read_csv_dir(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.csv(root)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool,
+                     mode: str = "FAILFAST") -> DataFrame:
+    """The rows that ``starmart.sinks.files.write_csv`` stored, unchanged."""
+    return (spark.read.schema(schema).option("header", header).option("escape", '"').option("multiLine", True)
+            .option("lineSep", "\n").option("nullValue", NULL_TEXT).option("mode", mode).csv(path))
+
+
 def read_parquet(spark: SparkSession, *paths: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(*paths)
@@ -137,9 +147,7 @@ def stage_csv(spark: SparkSession, path: str, schema: T.StructType, id_column: s
     it is numbered from 0 afterwards (see ``starmart.operators.ids``).
     """
     fields = [f for f in schema.fields if f.name != id_column]
-    return (spark.read.schema(T.StructType(fields))
-            .option("header", False).option("escape", '"').option("mode", "FAILFAST")
-            .csv(path))
+    return read_written_csv(spark, path, T.StructType(fields), header=False)
 
 
 def stage_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -17,7 +17,8 @@ class TableSpec:
     schema: T.StructType
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
-    max_length: dict[str, int] = field(default_factory=dict)
+    max_length: dict[str, int] = field(default_factory=dict)  # bytes of UTF-8
+    int_range: tuple[str, ...] = ()  # whole-number columns that must fit 32 bits
 
     @property
     def columns(self) -> tuple[str, ...]:

@@ -17,13 +17,13 @@ from starmart.streaming.logs import read_log_stream
 
 def run_incremental_songplays(spark: SparkSession, log_dir: str, staged_songs: DataFrame, output: str,
                               checkpoint: str, max_files_per_trigger: int | None = None,
-                              salt_buckets: int = 16) -> None:
+                              salt_buckets: int | None = None) -> None:
     """Process every log file not yet seen (per the checkpoint), append its
     songplays to the Parquet table at ``output`` and stop.
 
-    Micro-batches run without adaptive execution, so the song join is salted
-    over ``salt_buckets`` partitions per key: a song taking a large share of a
-    batch's plays is still matched by many tasks."""
+    Adaptive execution splits a song that takes a large share of a batch's plays. With
+    ``salt_buckets`` the join is salted over that many partitions per song instead,
+    which repeats the song table."""
     use_job_settings(spark)
     log = read_log_stream(spark, log_dir, max_files_per_trigger)
     fact = songplays_warehouse(stage_events(log), staged_songs, salt_buckets=salt_buckets)

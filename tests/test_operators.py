@@ -39,9 +39,7 @@ def test_merge_rules(spark):
     batch = spark.createDataFrame([(1, "b", "paid", 10)], "id int, name string, level string, t int")
     ignored = merge.insert_ignore(target, batch, ["id"], [F.col("t")]).collect()
     assert [tuple(r) for r in ignored] == [(1, "a", "free")]
-    first = batch.select("id", "name")
-    last = batch.select("id", "level")
-    upserted = merge.upsert_columns(target, first, last, ["id"], ["name"], ["level"]).collect()
+    upserted = merge.upsert_columns(target, batch, ["id"], ["name"], ["level"]).collect()
     assert [tuple(r) for r in upserted] == [(1, "a", "paid")]
     replaced = merge.upsert_rows(target, batch, ["id"], [F.col("t").desc()]).collect()
     assert [tuple(r) for r in replaced] == [(1, "b", "paid")]

@@ -57,7 +57,7 @@ def test_json_mapped_by_name_and_by_paths(spark, scratch):
 
 def test_csv_round_trip_keeps_commas_quotes_accents_and_spaces(spark, scratch):
     df = spark.createDataFrame([("a, b", 'say "hi"', "Ĝeorge ", 1.5)], "x string, y string, z string, n double")
-    sinks.write_csv(df, f"{scratch}/out", header=True, quote_all=True)
+    sinks.write_csv(df, f"{scratch}/out", header=True)
     back = spark.read.option("header", True).option("escape", '"').schema(df.schema).csv(f"{scratch}/out")
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.collect()]
     text = open([f"{scratch}/out/{p}" for p in os.listdir(f"{scratch}/out") if p.startswith("part-")][0]).read()
