@@ -27,7 +27,7 @@ from starmart.session import work_dir
 END = 0x5BD1E9955BD1E995  # stands for the token that ends every text and precedes its first word
 SMOOTHING, DISCOUNT = 0.1, 0.5
 STEPS = np.exp(np.linspace(np.log(1e-7), 0, 256))  # what the quantised probabilities stand for
-SLICE = 1 << 23  # bytes of text whose words are looked up at once
+SLICE = 1 << 21  # bytes of text whose words are looked up at once
 
 
 def tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
