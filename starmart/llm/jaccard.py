@@ -2,8 +2,9 @@
 
 Two sets that reach the similarity share a shingle among the rarest fifth of each, so only
 those are exchanged. Documents that share one meet in a group named after the least class
-among them; groups that cover the same documents therefore coincide. Inside a group each
-document searches inverted lists for others with enough shingles in common (T-occurrence):
+among them; groups that cover the same documents therefore coincide. A group first compares
+small parity sketches, which bound from below how much two sets differ, and only texts with
+a possible partner are brought together. There each document searches inverted lists for others with enough shingles in common (T-occurrence):
 the short lists are merged, the long ones are only probed for candidates that the merge
 left (DivideSkip). Documents already connected are not compared again, and a group reports
 one link per merge of two components, never all its pairs.
@@ -54,6 +55,41 @@ def required(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """Parity of the number of shingles in each of about 2n to 4n hash buckets.
+
+    Each bucket whose parity differs between two sets holds a shingle that only one has.
+    """
+    buckets = 64 << max(0, (2 * len(found) - 1).bit_length() - 6)
+    flags = np.bincount((found & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(flags.astype(bool), bitorder="little").tobytes()
+
+
+def possible_partners(sketches: list[bytes], sizes: np.ndarray, side: np.ndarray, across: bool, percent: int) -> np.ndarray:
+    """Which sets some other one may reach the similarity with, by their sketches alone."""
+    lengths = np.array([len(s) for s in sketches])
+    possible = np.zeros(len(sketches), dtype=bool)
+
+    def compare(a: np.ndarray, b: np.ndarray, rows_a: np.ndarray, rows_b: np.ndarray) -> None:
+        block = max(1, (1 << 21) // max(1, b.size))
+        for start in range(0, len(a), block):
+            rows = rows_a[start:start + block]
+            differ = np.bitwise_count(a[start:start + block, None] ^ b).sum(axis=2, dtype=np.int64)
+            near = differ * (100 + percent) <= (sizes[rows, None] + sizes[rows_b]) * (100 - percent)
+            near &= (side[rows, None] != side[rows_b]) if across else (rows[:, None] != rows_b)
+            possible[rows] |= near.any(axis=1)
+            possible[rows_b] |= near.any(axis=0)
+
+    for length in np.unique(lengths):  # similar sets have sketches of one length, or one twice the other
+        rows, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        own = np.frombuffer(b"".join(sketches[i] for i in rows), dtype=np.uint64).reshape(len(rows), -1)
+        compare(own, own, rows, rows)
+        if len(longer):
+            folded = np.frombuffer(b"".join(sketches[i] for i in longer), dtype=np.uint64).reshape(len(longer), 2, -1)
+            compare(own, folded[:, 0] ^ folded[:, 1], rows, longer)
+    return possible
+
+
 def link_sets(sets: list[np.ndarray], side: np.ndarray, across: bool, percent: int,
               probe_cost: float = 0.05) -> list[tuple[int, int]]:
     """Links that connect all sets of a group which similar pairs connect.
@@ -123,13 +159,13 @@ def _describe(docs: DataFrame, width: int, seen: int, id_col: str, text_col: str
                 labels, counts = label[order][first], np.bincount(at, minlength=len(common))
             first_only = lambda values: pa.array([values, *[None] * (len(sets) - 1)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(classes), first_only(common.view(np.int64)),
+                [batch.column(0), pa.array(sizes), pa.array(classes), pa.array([sketch(s) for s in sets], pa.binary()), first_only(common.view(np.int64)),
                  first_only(counts), first_only(labels)],
-                [id_col, "n_shingles", "class", "common", "counts", "labels"])
+                [id_col, "n_shingles", "class", "sketch", "common", "counts", "labels"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        describe, f"`{id_col}` {id_type}, n_shingles long, class long, common array<long>, counts array<long>, labels array<long>")
+        describe, f"`{id_col}` {id_type}, n_shingles long, class long, sketch binary, common array<long>, counts array<long>, labels array<long>")
 
 
 def _rare_shingles(docs: DataFrame, width: int, percent: int, common: dict[str, np.ndarray], text_col: str) -> DataFrame:
@@ -160,7 +196,8 @@ def _rare_shingles(docs: DataFrame, width: int, percent: int, common: dict[str,
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
-                    max_common: int = 100_000, group_limit: int = 3_000_000) -> DataFrame:
+                    max_common: int = 100_000, group_limit: int = 3_000_000,
+                    filter_bits: int = 1 << 22) -> DataFrame:
     """Component of every document under links of Jaccard similarity >= ``percent`` / 100.
 
     Sets hold the distinct runs of ``width`` words (a shorter text is one run). Returns
@@ -170,7 +207,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     with another text count as documents of their own.
 
     ``max_common`` bounds the table of the most frequent shingles that tasks hold; it only
-    moves work, not results. ``group_limit`` is the number of shingles that one task compares.
+    moves work, not results. ``group_limit`` is the number of shingles that one task compares, and
+    ``filter_bits`` the size of the bitmap that keeps texts without a possible partner out of
+    the exchange (it lets more through as it fills, never fewer).
     Sets are told apart by 64-bit digests.
     """
     spark = docs.sparkSession
@@ -182,7 +221,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     described = stored(_describe(docs, width, 4, id_col, text_col), "described")
     real = described.where(F.col(id_col).isNotNull() & (F.col("n_shingles") > 0))
-    classes = stored(real.groupBy("class").agg(F.min(id_col).alias("first_id"), F.max("n_shingles").alias("size")), "classes")
+    classes = stored(real.groupBy("class").agg(F.min(id_col).alias("first_id"), F.max("n_shingles").alias("size"),
+                                                 F.max("sketch").alias("sketch")), "classes")
 
     top = (described.where(F.size("common") > 0)
            .select(F.explode(F.arrays_zip("common", "counts", "labels")).alias("s"))
@@ -199,11 +239,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     grouped = (keys.select("key", "is_group", "class", F.min("class").over(same).alias("least"), F.max("class").over(same).alias("most"))
                .where("is_group or least < most").select(F.when(F.col("is_group"), F.col("key")).otherwise(F.col("least")).alias("group"), "class")
                .distinct())
-    members = stored(grouped.join(classes, "class"), "members")
-    tasks = split_groups(members, ["group"], "class", "size", group_limit).withColumnRenamed("first_id", "_first")
+    task = ["group", "part_a", "part_b"]
+
+    def tasks(members: DataFrame) -> DataFrame:
+        return split_groups(members, ["group"], "class", "size", group_limit)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, task):
+            if group.num_rows > 1:
+                possible = possible_partners(group.column("sketch").to_pylist(), group.column("size").to_numpy(), group.column("part").to_numpy(),
+                                             group.column("part_a")[0].as_py() != group.column("part_b")[0].as_py(), percent)
+                yield from group.select(["group", "class", "size", "first_id"]).filter(pa.array(possible)).to_batches()
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    sifted = (tasks(stored(grouped.join(classes, "class"), "members")).select(*task, "part", "class", "size", "first_id", "sketch")
+              .repartition(*task).sortWithinPartitions(*task)
+              .mapInArrow(sift, f"group long, class long, size long, first_id {id_type}").distinct())
+    members = stored(sifted, "sifted").withColumnRenamed("first_id", "_first")
+
+    # Most documents have no partner. A bitmap of fixed size keeps their texts out of the exchange.
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(filter_bits)).cast("int")
+    wanted = np.zeros(filter_bits, dtype=bool)
+    wanted[members.select(place("_first").alias("at")).distinct().toArrow().column("at").to_numpy()] = True
+    marked = spark.sparkContext.broadcast(np.packbits(wanted))
+
+    def keep_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(marked.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(bits[batch.column("at").to_numpy()]))
+
+    candidates = (docs.where(F.col(id_col).isNotNull())
+                  .select(F.col(id_col).alias("_first"), F.coalesce(text_col, F.lit("")).alias("text"), place(id_col).alias("at"))
+                  .mapInArrow(keep_wanted, f"_first {id_type}, text string, at int"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, ["group", "part_a", "part_b"]):
+        for group in runs(batches, task):
             sets: dict[int, tuple[np.ndarray, int]] = {}
             for found, own, part in zip(shingle_sets(group.column("text").combine_chunks(), width), group.column("class").to_pylist(),
                                        group.column("part").to_pylist(), strict=True):
@@ -215,8 +285,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
                 yield pa.RecordBatch.from_arrays([pa.array([ids[a] for a, _ in found], pa.int64()),
                                                   pa.array([ids[b] for _, b in found], pa.int64())], ["a", "b"])
 
-    task = ["group", "part_a", "part_b"]
-    links = (docs.select(F.col(id_col).alias("_first"), F.coalesce(text_col, F.lit("")).alias("text")).join(tasks, "_first")
+    links = (candidates.join(tasks(members), "_first")
              .select(*task, "part", "class", "text").repartition(*task).sortWithinPartitions(*task)
              .mapInArrow(link, "a long, b long"))
     roots = components(links)
