@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,38 +65,55 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sampl
         tables[length] = dict(zip(top.column("entry").to_pylist(), map(dict, top.column("langs").to_pylist()), strict=True))
     counted.unpersist()
     langs = sorted({lang for table in tables.values() for counts in table.values() for lang in counts})
-    model: dict = {"langs": langs, "tables": {}}
+    logs, entries, at = [], {}, 0
     for length, table in tables.items():
         counts = np.array([[c.get(lang, 0) for lang in langs] for c in table.values()], dtype=np.float64).reshape(len(table), len(langs))
-        logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(table) + 1))
-        model["tables"][length] = dict(zip(table, logs, strict=True))
-    return model
+        logs.append(np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(table) + 1)))
+        entries[length] = dict(zip(table, range(at, at + len(table)), strict=True))
+        at += len(table)
+    return {"langs": langs, "entries": entries, "logs": np.concatenate([*logs, np.zeros((1, len(langs)))])}
 
 
 class WordVotes(dict):
-    """Rows of ``votes`` by word, computed when a word is first met."""
+    """Rows of ``votes`` by word. New words are looked up when met, and their votes computed together."""
 
     limit = 300_000
 
     def __init__(self, model: dict):
-        self.tables, self.votes = model["tables"], np.zeros((1024, len(model["langs"])))
+        self.entries, self.logs = model["entries"], model["logs"]
+        self.votes, self.found = np.zeros((1024, len(model["langs"]))), []
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.votes):
-            self.votes = np.concatenate([self.votes, np.zeros_like(self.votes)])
-        self.votes[row] = self.vote(word)
-        self[word] = row
+        self.found.append(self.known(word))
+        row = self[word] = len(self)
         return row
 
-    def vote(self, word: str) -> np.ndarray | float:
-        known = self.tables[0].get(word)
+    def known(self, word: str) -> list[int]:
+        """Rows of ``logs`` for the word or else its longest known n-grams; the last row if there are none."""
+        if (own := self.entries[0].get(word)) is not None:
+            return [own]
+        padded = f" {word} "
         for length in range(LONGEST, 0, -1):
-            if known is not None:
-                return known
-            found = [self.tables[length][g] for g in grams(word, length) if g in self.tables[length]]
-            known = np.mean(found, axis=0) if found else None
-        return 0.0 if known is None else known
+            of_length = self.entries[length]
+            found = [row for i in range(len(padded) - length + 1) if (row := of_length.get(padded[i:i + length])) is not None]
+            if found:
+                return found
+        return [len(self.logs) - 1]
+
+    def total(self, words: list[str]) -> np.ndarray:
+        """Sum of the votes of all words."""
+        if len(self) > self.limit:
+            self.clear()
+        rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        if self.found:
+            sizes = np.array([len(f) for f in self.found])
+            sums = np.add.reduceat(self.logs[list(chain.from_iterable(self.found))], np.cumsum(sizes) - sizes)
+            first = len(self) - len(sizes)
+            if len(self) > len(self.votes):
+                self.votes = np.concatenate([self.votes, np.zeros((len(self), self.votes.shape[1]))])
+            self.votes[first:len(self)] = sums / sizes[:, None]
+            self.found = []
+        return self.votes[rows].sum(axis=0)
 
 
 def identify(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
@@ -114,12 +132,8 @@ def identify(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
         for batch in batches:
             names, scores = [], []
             for raw in texts(batch.column(text_col)):
-                if len(votes) > votes.limit:
-                    votes.clear()
                 text = raw.decode()
-                found = WORD.findall(text.lower())
-                rows = np.fromiter(map(votes.__getitem__, found), dtype=np.int64, count=len(found))
-                total = votes.votes[rows].sum(axis=0)
+                total = votes.total(WORD.findall(text.lower()))
                 if not langs or not total.any() and not any(map(str.isalpha, text)):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
