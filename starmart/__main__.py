@@ -40,8 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=[*BATCH, "songplays-stream", "users-stream"])
     parser.add_argument("input")
     parser.add_argument("output")
-    parser.add_argument("--format", default="tables", choices=["tables", "json", "files"],
-                        help="tables: one Parquet table per source; json (music) or files (states): source files")
+    parser.add_argument("--format", default="tables", choices=["tables", "json", "csv", "files"],
+                        help="tables: one Parquet table per source; json (music), csv (music-keyed) or files (states): source files")
     parser.add_argument("--checkpoint")
     parser.add_argument("--songs", help="root of the song records, for songplays-stream")
     parser.add_argument("--songs-format", default="tables", choices=["tables", "json"])

@@ -35,6 +35,21 @@ def read_inputs(spark: SparkSession, input_root: str, fmt: str = "tables") -> tu
     return files.cast_fields(songs, raw.SONG_FILES), files.cast_fields(log, raw.LISTEN_LOG)
 
 
+def read_log(spark: SparkSession, input_root: str, fmt: str = "tables") -> DataFrame:
+    """The activity log alone, for jobs that need no songs.
+
+    Besides the forms of ``read_inputs``, ``fmt="csv"`` reads ``<root>/event_data/**.csv``
+    (one file per day, each with a header). Columns that the files lack are NULL; times
+    may be in scientific notation, as spreadsheets export them.
+    """
+    if fmt != "csv":
+        return read_inputs(spark, input_root, fmt)[1]
+    text = files.read_csv_dir(spark, f"{input_root.rstrip('/')}/event_data", "log_file", path_parts=2)
+    ts = F.coalesce(F.col("ts").try_cast("bigint"), F.col("ts").try_cast("double").cast("bigint"))
+    absent = {f.name: F.lit(None).cast("string") for f in raw.LISTEN_LOG.fields if f.name not in text.columns}
+    return files.cast_fields(text.withColumns({"ts": ts, **absent}), raw.LISTEN_LOG)
+
+
 def plays(log: DataFrame) -> DataFrame:
     """Log rows that are song plays, repeats included."""
     return log.where(F.col("page") == F.lit(PLAY_PAGE))

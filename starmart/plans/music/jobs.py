@@ -13,7 +13,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.music import activity, catalog, keyed, specs
-from starmart.plans.music.inputs import read_inputs
+from starmart.plans.music.inputs import read_inputs, read_log
 from starmart.plans.music.staging import stage_events, stage_songs
 from starmart.quality.checks import assert_nonempty, check_nonempty
 from starmart.session import use_job_settings
@@ -118,7 +118,7 @@ def run_keyed_tables(spark: SparkSession, input_root: str, output_root: str, fmt
     partition count, so bucket files grow with the cluster rather than the data."""
     use_job_settings(spark)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _, log = read_inputs(spark, input_root, fmt)
+    log = read_log(spark, input_root, fmt)
     root = output_root.rstrip("/")
     extract = keyed.event_extract(log)
     write_csv(extract, f"{root}/event_datafile", header=True)

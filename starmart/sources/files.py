@@ -120,12 +120,15 @@ def read_csv_text(spark: SparkSession, path: str, sep: str = ",", names: Sequenc
                        for c in df.columns])
 
 
-def read_csv_dir(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """All CSV files of a folder tree, each with its own header line."""
-    reader = spark.read.option("header", True).option("escape", '"').option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(root)
+def read_csv_dir(spark: SparkSession, root: str, path_column: str | None = None, path_parts: int = 1) -> DataFrame:
+    """All CSV files of a folder tree as text columns, each file with the same header line.
+
+    Fields may hold line breaks, so a file is read by one task. ``path_column`` keeps the
+    file's last ``path_parts`` path components, as in ``read_json_tree``.
+    """
+    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").csv(root))
+    return df.withColumn(path_column, relative_path(path_parts)) if path_column else df
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool,

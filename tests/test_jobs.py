@@ -1,5 +1,6 @@
 """Whole jobs end to end on small made-up inputs."""
 
+import csv
 import json
 import os
 
@@ -80,6 +81,20 @@ def test_keyed_job_counts_distinct_keys(spark, scratch):
     assert extract.count() == 10
 
 
+def test_keyed_job_reads_a_folder_of_csv_files(spark, scratch):
+    os.makedirs(f"{scratch}/in/event_data")
+    records = [dict(zip(LOG_COLUMNS, r)) for r in LOG]
+    for day in ("2018-11-04", "2018-11-05"):
+        with open(f"{scratch}/in/event_data/{day}-events.csv", "w", encoding="utf-8", newline="") as fh:
+            out = csv.DictWriter(fh, [c for c in LOG_COLUMNS if c not in ("log_file", "userAgent")], extrasaction="ignore")
+            out.writeheader()
+            out.writerows({**r, "song": f'{r["song"]}\n"live"'} for r in records if day in r["log_file"])
+    counts = jobs.run_keyed_tables(spark, f"{scratch}/in", f"{scratch}/out", fmt="csv").collect()
+    assert {r.table_name: r.row_count for r in counts} == {"session_item": 10, "user_session": 10, "song_listener": 6}
+    stored = spark.read.parquet(f"{scratch}/out/song_listener")
+    assert {r.song for r in stored.collect()} == {'Tune\n"live"', 'Other\n"live"'}
+
+
 def test_states_cloud_job_numbers_staging_and_reports_references(spark, scratch):
     paths = states_jobs.run_states_star_cloud(spark, data_root("sf0.001"), f"{scratch}/out")
     for name, id_col in states_jobs.ID_COLUMNS.items():
