@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.operators.ids import dense_ids, next_id
 from starmart.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from starmart.operators.ordering import union_all
-from starmart.plans.music import activity, catalog, jobs, keyed, reports, specs
+from starmart.plans.music import activity, catalog, history, jobs, keyed, layouts, matching, reports, specs
 from starmart.plans.music.inputs import plays, read_inputs, user_plays
 from starmart.plans.music.staging import STAGING_EVENTS, run_slice, stage_events, stage_songs
 from starmart.quality import checks
@@ -276,6 +276,28 @@ def near_miss_plays(spark, root):
     return reports.near_miss_plays(log, song_files)
 
 
+def songplays_best_match(spark, root):
+    """Every play with its closest catalog song."""
+    song_files, log = _inputs(spark, root)
+    return matching.closest_songs(log, song_files)
+
+
+def dim_users_history(spark, root):
+    """Users with a version for each change of name, gender or level."""
+    return history.user_versions(_log(spark, root))
+
+
+def session_item_history(spark, root):
+    """Every write to a (session, item) key, in arrival order."""
+    return history.session_item_writes(keyed.event_extract(_log(spark, root)))
+
+
+def lake_layout_options(spark, root):
+    """Folders, files and size of the lake's songs table in three layouts."""
+    return layouts.compare_song_layouts(spark, catalog.dim_songs(_songs(spark, root), "lake"),
+                                        work_dir(spark, "song_layouts"))
+
+
 def late_log_rows(spark, root):
     return reports.late_log_rows(_log(spark, root))
 

@@ -82,3 +82,22 @@ def model_temperature_by_season(dim: DataFrame) -> DataFrame:
     long = dim.unpivot(["state_code"], list(SEASON_COLUMNS.values()), "column", "model_mean")
     return long.select("state_code", F.regexp_replace("column", "AvgTemp$", "").alias("season"), "model_mean")
 
+
+def correlate_arrivals(fact: DataFrame, dimensions: list[DataFrame]) -> DataFrame:
+    """Per measure (each column of ``dimensions`` but ``state_code``): the states that have it
+    and its Pearson correlation with their arrivals, NULL where either does not vary."""
+    arrivals = fact.groupBy(F.col("i94addr").alias("state_code")).agg(F.count(F.lit(1)).cast("double").alias("arrivals"))
+    found = None
+    for dimension in dimensions:
+        measures = [c for c in dimension.columns if c != "state_code"]
+        wide = arrivals.join(dimension, "state_code", "right").select(
+            "arrivals", *[F.col(c).cast("double").alias(c) for c in measures])
+        # The added row without values keeps a measure that no state has.
+        no_state = fact.sparkSession.range(1).select(
+            *[F.lit(None).cast("double").alias(c) for c in ("arrivals", *measures)])
+        long = wide.unionByName(no_state).unpivot(["arrivals"], measures, "measure", "value")
+        found = long if found is None else found.unionByName(long)
+    paired = F.col("arrivals").isNotNull() & F.col("value").isNotNull()
+    x, y = F.when(paired, F.col("arrivals")), F.when(paired, F.col("value"))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return found.groupBy("measure").agg(F.count(x).alias("states"), F.when(varies, F.corr(x, y)).alias("correlation"))

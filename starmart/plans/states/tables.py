@@ -121,6 +121,12 @@ def build_states_star_cloud(spark, root):
     return spark.read.parquet(paths["fact_immigration"])
 
 
+def refresh_states_star_monthly(spark, root):
+    """The fact after every month's arrivals were merged into it."""
+    paths = jobs.refresh_states_star(spark, root, work_dir(spark, "states_monthly"))
+    return jobs.read_monthly_fact(spark, paths["fact_immigration"])
+
+
 def build_states_star_local(spark, root):
     paths = jobs.run_states_star_local(spark, root, work_dir(spark, "states_local"))
     return spark.read.parquet(paths["fact_immigration"])
@@ -200,6 +206,13 @@ def airports_per_million(spark, root):
     )
 
 
+def arrivals_correlations(spark, root):
+    """Correlation over the states between arrivals and each measure of the dimensions."""
+    s = _Star(spark, root)
+    return model.correlate_arrivals(s.fact(), [s.dim_airports().withColumnRenamed("region", "state_code"),
+                                               s.dim_cities(), s.dim_temperature()])
+
+
 def incomplete_rows(spark, root):
     use_job_settings(spark)
     cities = raw.load(spark, root, "city_demographics")
