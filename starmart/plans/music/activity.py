@@ -176,12 +176,12 @@ def songplays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def songplays_warehouse(staged_events: DataFrame, staged_songs: DataFrame,
-                        salt_buckets: int | None = None) -> DataFrame:
+                        salt_buckets: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged plays left-joined to staged song rows on title, artist name and
     whole-second duration (fan-out kept), keyed by an MD5 of session and second.
 
     With ``salt_buckets`` the join is salted (see ``joins.salted_match_left``), for
-    songs too hot for adaptive skew handling."""
+    songs too hot for adaptive skew handling. ``keep`` names event columns to place first."""
     events = staged_events.where(F.col("page") == F.lit("NextSong"))
     songs = staged_songs.select("title", "artist_name", F.col("duration").alias("song_duration"),
                                 "song_id", "artist_id")
@@ -192,6 +192,7 @@ def songplays_warehouse(staged_events: DataFrame, staged_songs: DataFrame,
         matched = match_left(events, songs, pairs)
     start = from_epoch_ms_seconds(F.col("ts"))
     return matched.select(
+        *keep,
         hash_key(F.col("sessionid"), start).alias("playid"),
         start.alias("start_time"),
         "userid", "level",

@@ -8,13 +8,16 @@ later steps start from stored data rather than recomputing the lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans.music import activity, catalog, keyed, specs
 from starmart.plans.music.inputs import read_inputs, read_log
-from starmart.plans.music.staging import stage_events, stage_songs
+from starmart.plans.music.staging import EVENT_FIELDS, RUN_PATH_TEMPLATE, STAGING_EVENTS, stage_events, stage_songs
 from starmart.quality.checks import assert_nonempty, check_nonempty
 from starmart.session import use_job_settings
 from starmart.sinks.files import (
@@ -25,6 +28,7 @@ from starmart.sinks.files import (
     write_partitioned,
     write_query_table,
 )
+from starmart.sources.files import read_json_mapped, render_run_path
 
 
 def _paths(output_root: str, names) -> dict[str, str]:
@@ -96,7 +100,14 @@ def run_music_warehouse(spark: SparkSession, input_root: str, output_root: str,
     events = spark.read.parquet(paths["staging_events"])
     staged_songs = spark.read.parquet(paths["staging_songs"])
     refresh_table(activity.songplays_warehouse(events, staged_songs), paths["songplays"])
-    fact = spark.read.parquet(paths["songplays"])
+    _refresh_warehouse_dimensions(events, staged_songs, spark.read.parquet(paths["songplays"]), paths)
+    if gate:
+        _gate(spark, paths, specs.WAREHOUSE_GATE_ORDER, f"{output_root.rstrip('/')}/checks/nonempty")
+    return paths
+
+
+def _refresh_warehouse_dimensions(events: DataFrame, staged_songs: DataFrame, fact: DataFrame,
+                                  paths: dict[str, str]) -> None:
     plays = events.where("page = 'NextSong'")
     refresh_table(plays.selectExpr("userid", "firstname as first_name", "lastname as last_name", "gender",
                                    "level").distinct(), paths["users"])
@@ -104,12 +115,38 @@ def run_music_warehouse(spark: SparkSession, input_root: str, output_root: str,
     refresh_table(staged_songs.selectExpr("artist_id", "artist_name as name", "artist_location as location",
                                           "artist_latitude as latitude", "artist_longitude as longitude")
                   .distinct(), paths["artists"])
-    refresh_table(activity.dim_time(log, "warehouse", fact=fact), paths["time"])
-    if gate:
-        _gate(spark, paths, specs.WAREHOUSE_GATE_ORDER, f"{output_root.rstrip('/')}/checks/nonempty")
+    refresh_table(activity.dim_time(events, "warehouse", fact=fact), paths["time"])
+
+
+def backfill_music_warehouse(spark: SparkSession, log_root: str, song_files: DataFrame, output_root: str,
+                             run_dates: Sequence[dt.date], template: str = RUN_PATH_TEMPLATE) -> dict[str, str]:
+    """Load the log files of ``run_dates`` into the warehouse tables and fail on any empty table.
+
+    Each date's file is the one that ``template`` names below ``log_root``; its name must hold
+    the date as yyyy-MM-dd. Staged events and songplays are kept by run date, and only the
+    given dates are replaced, so any of them can be loaded again. A date whose new file has
+    no rows keeps what it had."""
+    use_job_settings(spark)
+    paths = _paths(output_root, specs.WAREHOUSE_GATE_ORDER)
+    files = [f"{log_root.rstrip('/')}/{render_run_path(template, day)}" for day in run_dates]
+    run_date = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), r".*(\d{4}-\d{2}-\d{2})", 1)).alias("run_date")
+    json_paths = [f"$.{EVENT_FIELDS[f.name]}" for f in STAGING_EVENTS.fields]
+    _replace_dates(read_json_mapped(spark, files, STAGING_EVENTS, json_paths=json_paths, extra=[run_date]),
+                   paths["staging_events"])
+    refresh_table(stage_songs(song_files), paths["staging_songs"])
+    events, staged_songs = spark.read.parquet(paths["staging_events"]), spark.read.parquet(paths["staging_songs"])
+    loaded = events.where(F.col("run_date").isin(list(run_dates)))
+    _replace_dates(activity.songplays_warehouse(loaded, staged_songs, keep=("run_date",)), paths["songplays"])
+    _refresh_warehouse_dimensions(events, staged_songs, spark.read.parquet(paths["songplays"]), paths)
+    _gate(spark, paths, specs.WAREHOUSE_GATE_ORDER, f"{output_root.rstrip('/')}/checks/nonempty")
     return paths
 
 
+def _replace_dates(df: DataFrame, path: str) -> None:
+    """Replace the run dates that ``df`` holds and leave the others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+
+
 def run_keyed_tables(spark: SparkSession, input_root: str, output_root: str, fmt: str = "tables",
                      buckets: int | None = None) -> DataFrame:
     """Keyed music job: write the quoted CSV extract, recreate the three lookup

@@ -67,18 +67,19 @@ def cast_fields(df: DataFrame, targets: T.StructType, source_names: Mapping[str,
     ])
 
 
-def read_json_mapped(spark: SparkSession, path: str, targets: T.StructType,
+def read_json_mapped(spark: SparkSession, path: str | list[str], targets: T.StructType,
                      source_names: Mapping[str, str] | None = None,
-                     json_paths: Sequence[str] | None = None) -> DataFrame:
+                     json_paths: Sequence[str] | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """Load JSON into typed columns.
 
     By name (``auto``): each target column reads the field of the same name (or
     the name given in ``source_names``), as text, then casts. With
-    ``json_paths`` the i-th target column reads the i-th JSONPath instead.
+    ``json_paths`` the i-th target column reads the i-th JSONPath instead, and the
+    columns ``extra``, such as one made from the file's name, are placed before them.
     """
     if json_paths is not None:
         raw = spark.read.text(path)
-        return raw.select(*[
+        return raw.select(*extra, *[
             F.get_json_object("value", p).try_cast(f.dataType).alias(f.name)
             for f, p in zip(targets.fields, json_paths, strict=True)
         ])
