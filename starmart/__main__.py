@@ -32,9 +32,16 @@ BATCH = {
         s, a.input, a.output, "files" if a.format == "files" else "tables"),
     "states-local": lambda s, a: states_jobs.run_states_star_local(
         s, a.input, a.output, "files" if a.format == "files" else "tables"),
+    "states-monthly": lambda s, a: states_jobs.refresh_states_star(
+        s, a.input, a.output, a.months, "files" if a.format == "files" else "tables"),
 }
 
 
+def _month(text: str) -> tuple[int, int]:
+    year, month = text.split("-")
+    return int(year), int(month)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starmart", description="Run one starmart job.")
     parser.add_argument("job", choices=[*BATCH, "songplays-stream", "users-stream"])
@@ -42,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output")
     parser.add_argument("--format", default="tables", choices=["tables", "json", "csv", "files"],
                         help="tables: one Parquet table per source; json (music), csv (music-keyed) or files (states): source files")
+    parser.add_argument("--months", nargs="+", type=_month, help="yyyy-mm, for states-monthly; default: all")
     parser.add_argument("--checkpoint")
     parser.add_argument("--songs", help="root of the song records, for songplays-stream")
     parser.add_argument("--songs-format", default="tables", choices=["tables", "json"])
