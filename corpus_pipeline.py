@@ -21,10 +21,22 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that ten or more share; a document with nothing left goes."""
-    cleaned = lines.drop_common_lines(docs, min_docs=10)
-    cleaned = cleaned.where((F.col("n_dropped") < F.col("n_lines")) & (F.length(F.btrim("text", F.lit(lines.WHITE_SPACE))) > 0))
-    return cleaned.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns])
+    """Documents without lines that ten or more share.
+
+    Copies of a document make all its lines common. Of the documents that would lose their whole
+    text, one of each text therefore stays as it was, the one with the least id. Documents that
+    were blank before go.
+    """
+    cleaned = lines.drop_common_lines(docs, min_docs=10, whole_col="_whole")
+    has_text = lambda c: F.length(F.btrim(c, F.lit(lines.WHITE_SPACE))) > 0
+    path = f"{work_dir(spark, 'cleaned')}/docs"
+    (cleaned.withColumn("_emptied", ~has_text("text")).withColumn("text", F.when(F.col("_emptied"), F.col("_whole")).otherwise(F.col("text")))
+     .where(~F.col("_emptied") | has_text("_whole")).select(*docs.columns, "_emptied").write.parquet(path))
+    stored = spark.read.parquet(path)
+    least = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id"))
+    whole = stored.where("_emptied").groupBy(*lines.hashes(F.col("text"))).agg(least.alias("doc")).select("doc.*")
+    kept = stored.where("not _emptied").select(*docs.columns).unionByName(whole)
+    return kept.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
 
-def _hash(*values: Column) -> list[Column]:
+def hashes(*values: Column) -> list[Column]:
+    """The two halves of a 128-bit hash."""
     return [F.xxhash64(F.lit(0), *values), F.xxhash64(F.lit(1), *values)]
 
 
@@ -88,18 +89,19 @@ class LineRuns:
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text",
-                      batches: int = 3) -> DataFrame:
+                      batches: int = 3, whole_col: str | None = None) -> DataFrame:
     """Drop from every document the lines whose key at least ``min_docs`` documents hold.
 
     Returns all columns of ``docs`` with the text replaced, plus ``n_lines`` (before
     dropping) and ``n_dropped``. A NULL or empty text is one empty line and comes back
     empty. Lines without anything but white space have no key and always stay. Every row
     counts as a document, so a repeated row counts again. An empty table gives an empty one.
+    With ``whole_col``, a column of that name holds the text as it was before.
     """
     spark = docs.sparkSession
-    identity = _hash(F.col(id_col), F.col(text_col))
+    identity = hashes(F.col(id_col), F.col(text_col))
     keys = F.transform(_lines(text_col), lambda line: F.struct(
-        *[h.alias(name) for h, name in zip(_hash(line_key(line)), KEY, strict=True)],
+        *[h.alias(name) for h, name in zip(hashes(line_key(line)), KEY, strict=True)],
         (F.length(line_key(line)) > 0).alias("counts")))
     staged_path = f"{work_dir(spark, 'lines')}/keys"
     docs.select(identity[0].alias("row_high"), identity[1].alias("row_low"), keys.alias("keys")).write.parquet(staged_path)
@@ -128,4 +130,5 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
         *[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
         F.size(lines).cast("long").alias("n_lines"),
         dropped.cast("long").alias("n_dropped"),
+        *([docs[text_col].alias(whole_col)] if whole_col else []),
     )
