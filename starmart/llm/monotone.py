@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+BLOCK = 1 << 19  # numbers coded at once; a multiple of 64, so that every block begins with a new word
+
 
 def _shifted(values: np.ndarray, by: np.ndarray, left: bool) -> np.ndarray:
     return values << by.astype(np.uint64) if left else values >> by.astype(np.uint64)
@@ -24,17 +26,19 @@ class Monotone:
     @staticmethod
     def encode(values: np.ndarray) -> dict[str, np.ndarray]:
         """The arrays of a sorted array of distinct non-negative numbers."""
-        values = values.astype(np.uint64)
         n = len(values)
         width = max(0, (int(values[-1]) // n).bit_length() - 1) if n else 0
-        upper = (values >> np.uint64(width)).astype(np.int64)
-        buckets = int(upper[-1]) + 1 if n else 0
+        buckets = (int(values[-1]) >> width) + 1 if n else 0
         flags = np.zeros(-(-(n + buckets + 1) // 64) * 64, dtype=bool)
-        flags[upper + np.arange(n)] = True
+        low = np.zeros(n * width // 64 + 2, dtype=np.uint64)
+        for start in range(0, n, BLOCK):
+            part = values[start:start + BLOCK].astype(np.uint64)
+            flags[(part >> np.uint64(width)).astype(np.int64) + np.arange(start, start + len(part))] = True
+            packed = Monotone._packed(part & np.uint64((1 << width) - 1), width)
+            low[start * width // 64:][:len(packed)] = packed
         high = np.packbits(flags, bitorder="little").view(np.uint64)
         zeros = np.cumsum(64 - np.bitwise_count(high).astype(np.int64))
-        return {"low": Monotone._packed(values & np.uint64((1 << width) - 1), width),
-                "high": high, "zeros": np.concatenate([[0], zeros[:-1]]), "size": np.array([width, n, buckets], dtype=np.int64)}
+        return {"low": low, "high": high, "zeros": np.concatenate([[0], zeros[:-1]]), "size": np.array([width, n, buckets], dtype=np.int64)}
 
     @staticmethod
     def _packed(low: np.ndarray, width: int) -> np.ndarray:

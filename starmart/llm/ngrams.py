@@ -148,33 +148,55 @@ LEVEL_ROW = pa.schema([
     ("given", pa.list_(pa.struct([("context", pa.int64()), ("share", pa.float64())])))])
 
 
+def _merged(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a shard in ascending order and their counts."""
+    keys = np.concatenate([Monotone(_unpack(k.as_py())).values() for k in group.column("keys")])
+    counts = np.concatenate([np.frombuffer(c.as_py(), dtype=np.uint32) for c in group.column("counts")])
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    del order
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
+
+
+def _contexts(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts of ascending keys, where each one's keys begin, and how many it has."""
+    contexts = keys // n_words
+    first = np.flatnonzero(np.diff(contexts, prepend=-1))
+    return contexts[first], first, np.diff(first, append=len(keys))
+
+
+def _shares(keys: np.ndarray, counts: np.ndarray, n_words: int, totals: dict[int, int]) -> np.ndarray:
+    """The discounted probability of each key after its context. ``totals`` has the counts of
+    contexts that several shards hold."""
+    contexts, first, sizes = _contexts(keys, n_words)
+    sums = np.add.reduceat(counts, first)
+    for context, total in totals.items():
+        sums[contexts == context] = total
+    return (counts - DISCOUNT) / np.repeat(sums, sizes)
+
+
 def _write_level(folder: str, name: str, n_words: int, least: int, heavy: int, totals: dict[int, int]):
     """Merge the counts of a shard and store the successors found at least ``least`` times."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["shard"]):
-            keys = np.concatenate([Monotone(_unpack(k)).values() for k in group.column("keys").to_pylist()])
-            counts = np.concatenate([np.frombuffer(c, dtype=np.uint32) for c in group.column("counts").to_pylist()])
-            order = np.argsort(keys, kind="stable")
-            keys, counts = keys[order], counts[order]
-            first = np.flatnonzero(np.diff(keys, prepend=-1))
-            keys, counts = keys[first], np.add.reduceat(counts.astype(np.int64), first)
-            contexts, of = np.unique(keys // n_words, return_inverse=True)
-            sums = np.bincount(of, counts).astype(np.int64)
-            for context, total in totals.items():
-                sums[contexts == context] = total
-            kept = np.flatnonzero(counts >= least)
-            code = np.searchsorted(STEPS, (counts[kept] - DISCOUNT) / sums[of[kept]], side="right") - 1
-            kept, code = kept[code >= 0], code[code >= 0]
-            heads, of = np.unique(keys[kept] // n_words, return_inverse=True)
-            given = np.bincount(of, STEPS[code], minlength=len(heads))
+            keys, counts = _merged(group)
+            shares = _shares(keys, counts, n_words, totals)
+            kept = (counts >= least) & (shares >= STEPS[0])
+            keys, counts, code = keys[kept], counts[kept], (np.searchsorted(STEPS, shares[kept], side="right") - 1).astype(np.uint8)
+            del shares, kept
+            heads, first, sizes = _contexts(keys, n_words)
+            given = np.add.reduceat(STEPS[code], first)
             arrays = {f"contexts.{k}": v for k, v in Monotone.encode(heads).items()}
-            arrays |= {f"successors.{k}": v for k, v in Monotone.encode(of * n_words + keys[kept] % n_words).items()}
-            arrays |= {"share": code.astype(np.uint8), "rest": 1 - given}
+            keys %= n_words
+            keys += np.repeat(np.arange(0, len(heads) * n_words, n_words), sizes)
+            arrays |= {f"successors.{k}": v for k, v in Monotone.encode(keys).items()}
+            arrays |= {"share": code, "rest": 1 - given}
             number = group.column("shard")[0].as_py()
-            large, split = np.flatnonzero(counts[kept] >= heavy), np.flatnonzero(np.isin(heads, list(totals)))
+            large, split = np.flatnonzero(counts >= heavy), np.flatnonzero(np.isin(heads, list(totals)))
             yield pa.RecordBatch.from_pylist([{
-                "shard": number, "layout": write_arrays(folder, f"{name}-{number}-{TaskContext.get().taskAttemptId()}", arrays), "size": len(kept),
-                "heavy": [{"entry": int(i), "n": int(counts[kept[i]])} for i in large],
+                "shard": number, "layout": write_arrays(folder, f"{name}-{number}-{TaskContext.get().taskAttemptId()}", arrays), "size": len(keys),
+                "heavy": [{"entry": int(i), "n": int(counts[i])} for i in large],
                 "given": [{"context": int(heads[i]), "share": float(given[i])} for i in split]}], LEVEL_ROW)
     return write
 
@@ -199,11 +221,11 @@ def _bounds(contexts: int, n_words: int, shards: int, heavy: dict[int, int], sha
     return np.array(sorted(cuts - {0}), dtype=np.int64)
 
 
-def train(docs: DataFrame, order: int = 3, text_col: str = "text", least: int = 2, shard_tokens: int = 8_000_000) -> Model:
+def train(docs: DataFrame, order: int = 3, text_col: str = "text", least: int = 1, shard_tokens: int = 8_000_000) -> Model:
     """Count and store all levels of a model of n-grams up to ``order`` words.
 
-    Learns from every row; a NULL text is empty and only has its end token. Longer n-grams found
-    fewer than ``least`` times are left to the shorter context. A task merges about
+    Learns from every row; a NULL text is empty and only has its end token. All n-grams are stored;
+    with a higher ``least``, longer ones found fewer times are left to the shorter context. A task merges about
     ``shard_tokens`` tokens at a time; contexts with more successors than that are divided.
     """
     spark = docs.sparkSession

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starmart.llm import ngrams
+from starmart.llm import monotone, ngrams
 from starmart.llm.monotone import Monotone
 
 TEXTS = ["the cat sat on the mat", "the cat ran", "A cat sat\non the mat", "", None, "the dog sat on the cat the cat the cat",
@@ -26,7 +26,14 @@ def test_search_finds_exactly_the_stored_numbers(seed):
     assert (sequence.find(others) == -1).all()
 
 
-def dictionary_scores(texts, trained, least=2):
+def test_coding_in_blocks_changes_nothing(monkeypatch):
+    values = np.unique(np.random.default_rng(7).integers(0, 10**7, 5_000))
+    whole = Monotone.encode(values)
+    monkeypatch.setattr(monotone, "BLOCK", 64)
+    assert all((part == whole[name]).all() for name, part in Monotone.encode(values).items())
+
+
+def dictionary_scores(texts, trained, least=1):
     """The same model from plain counts, with exact instead of quantised shares."""
     split = lambda t: [w.decode() for w in (t or "").encode().lower().split()]
     grams = [Counter() for _ in range(4)]
@@ -59,18 +66,26 @@ def dictionary_scores(texts, trained, least=2):
     return out
 
 
-@pytest.mark.parametrize("shard_tokens", [8_000_000, 12, 3])
-def test_scores_equal_a_dictionary_model(spark, shard_tokens):
-    trained = TEXTS * 3
+@pytest.mark.parametrize(("copies", "least", "shard_tokens"), [(3, 2, 8_000_000), (3, 2, 12), (3, 2, 3), (1, 2, 12), (1, 1, 8_000_000), (1, 1, 3)])
+def test_scores_equal_a_dictionary_model(spark, copies, least, shard_tokens):
+    trained = TEXTS * copies
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(trained)], "id int, text string").repartition(3)
-    model = ngrams.train(docs, shard_tokens=shard_tokens)
+    model = ngrams.train(docs, least=least, shard_tokens=shard_tokens)
     asked = [*TEXTS, "unseen words here", "the cat unseen the cat"]
     found = ngrams.score(spark.createDataFrame(list(enumerate(asked)), "id int, text string"), model).orderBy("id").collect()
-    for row, wanted in zip(found, dictionary_scores(asked, trained), strict=True):
+    for row, wanted in zip(found, dictionary_scores(asked, trained, least), strict=True):
         assert tuple(row)[2:5] == wanted[:3]
         assert tuple(row)[5:] == pytest.approx(wanted[3:], abs=1e-9)
 
 
+def test_a_single_occurrence_is_evidence(spark):
+    model = ngrams.train(spark.createDataFrame([(1, "red green blue"), (2, "green red"), (3, "blue red")], "id int, text string"))
+    asked = ["red green blue", "red blue green"]
+    seen, unseen = ngrams.score(spark.createDataFrame(list(enumerate(asked)), "id int, text string"), model).orderBy("id").collect()
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score + 0.5
+
+
 def test_no_training_text(spark):
     none = spark.createDataFrame([], "id int, text string")
     model = ngrams.train(none)
