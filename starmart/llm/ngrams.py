@@ -26,10 +26,17 @@ from starmart.session import work_dir
 
 END = 0x5BD1E9955BD1E995  # stands for the token that ends every text and precedes its first word
 SMOOTHING, DISCOUNT = 0.1, 0.5
-STEPS = np.exp(np.linspace(np.log(1e-7), 0, 256))  # what the quantised probabilities stand for
 SLICE = 1 << 21  # bytes of text whose words are looked up at once
 
 
+def steps(total: int) -> np.ndarray:
+    """What the quantised probabilities of a model of ``total`` tokens stand for. The lowest is the
+    probability of a successor found once after a context that fills the whole training text, so
+    that no successor falls below it."""
+    least = (1 - DISCOUNT) / total
+    return np.concatenate([[least], np.exp(np.linspace(np.log(least), 0, 256)[1:])])
+
+
 def tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of a text column: distinct token hashes, each token's place among them, and token
     counts per text. Every text ends with the end token."""
@@ -49,8 +56,9 @@ class Level(Mapped):
     """Successors of the previous level's entries, in shards of ascending keys
     (context * words + word)."""
 
-    def __init__(self, folder: str, layouts: list[str], bounds: np.ndarray, sizes: np.ndarray, split: dict[int, float], n_words: int):
-        self.folder, self.layouts, self.bounds, self.split, self.n_words = folder, layouts, bounds, split, n_words
+    def __init__(self, folder: str, layouts: list[str], bounds: np.ndarray, sizes: np.ndarray, split: dict[int, float], n_words: int,
+                 steps: np.ndarray):
+        self.folder, self.layouts, self.bounds, self.split, self.n_words, self.steps = folder, layouts, bounds, split, n_words, steps
         self.starts = np.concatenate([[0], np.cumsum(sizes)])
 
     @cached_property
@@ -78,7 +86,7 @@ class Level(Mapped):
             own, place = own[seen], place[seen]
             at = successors.find(place * self.n_words + following[own])
             own, at = own[at >= 0], at[at >= 0]
-            entry[own], share[own] = at + self.starts[number], STEPS[arrays["share"][at]]
+            entry[own], share[own] = at + self.starts[number], self.steps[arrays["share"][at]]
         for context, left in self.split.items():
             rest[contexts == context] = left
         return entry, share, rest
@@ -176,17 +184,17 @@ def _shares(keys: np.ndarray, counts: np.ndarray, n_words: int, totals: dict[int
     return (counts - DISCOUNT) / np.repeat(sums, sizes)
 
 
-def _write_level(folder: str, name: str, n_words: int, least: int, heavy: int, totals: dict[int, int]):
+def _write_level(folder: str, name: str, n_words: int, least: int, heavy: int, totals: dict[int, int], steps: np.ndarray):
     """Merge the counts of a shard and store the successors found at least ``least`` times."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["shard"]):
             keys, counts = _merged(group)
             shares = _shares(keys, counts, n_words, totals)
-            kept = (counts >= least) & (shares >= STEPS[0])
-            keys, counts, code = keys[kept], counts[kept], (np.searchsorted(STEPS, shares[kept], side="right") - 1).astype(np.uint8)
+            kept = counts >= least
+            keys, counts, code = keys[kept], counts[kept], (np.searchsorted(steps, shares[kept], side="right") - 1).astype(np.uint8)
             del shares, kept
             heads, first, sizes = _contexts(keys, n_words)
-            given = np.add.reduceat(STEPS[code], first)
+            given = np.add.reduceat(steps[code], first)
             arrays = {f"contexts.{k}": v for k, v in Monotone.encode(heads).items()}
             keys %= n_words
             keys += np.repeat(np.arange(0, len(heads) * n_words, n_words), sizes)
@@ -254,7 +262,7 @@ def train(docs: DataFrame, order: int = 3, text_col: str = "text", least: int =
         raise RuntimeError("a shard of the word level is missing")
     model = Model(folder, [by_shard[i]["layout"] for i in range(shards)], np.array([by_shard[i]["size"] for i in range(shards)]), total)
 
-    shards = total // shard_tokens + 1
+    shards, shares = total // shard_tokens + 1, steps(total)
     frequent = counted.where(F.col("n") > shard_tokens // 2).select("hash", "n").toArrow()  # at most 2 * shards words
     heavy = dict(zip(model.find_words(frequent.column("hash").to_numpy())[0].tolist(), frequent.column("n").to_pylist(), strict=True))
     contexts = model.n_words
@@ -265,7 +273,7 @@ def train(docs: DataFrame, order: int = 3, text_col: str = "text", least: int =
         schema = "shard long, layout string, size long, heavy array<struct<entry: long, n: long>>, given array<struct<context: long, share: double>>"
         rows = (source.mapInArrow(_count_level(spark.sparkContext.broadcast(model), bounds), "shard long, keys binary, counts binary")
                 .repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard")
-                .mapInArrow(_write_level(folder, f"level-{number}", model.n_words, least, shard_tokens // 2, heavy), schema).collect())
+                .mapInArrow(_write_level(folder, f"level-{number}", model.n_words, least, shard_tokens // 2, heavy, shares), schema).collect())
         if not rows:
             break
         by_shard = {row["shard"]: row for row in rows}
@@ -277,7 +285,7 @@ def train(docs: DataFrame, order: int = 3, text_col: str = "text", least: int =
                 split[context] = split.get(context, 1.0) - share
         # Ranges without any key join the shard before them.
         kept_bounds = np.array([bounds[i - 1] for i in numbers[1:]], dtype=np.int64)
-        level = Level(folder, [by_shard[i]["layout"] for i in numbers], kept_bounds, sizes, split, model.n_words)
+        level = Level(folder, [by_shard[i]["layout"] for i in numbers], kept_bounds, sizes, split, model.n_words, shares)
         heavy = {int(level.starts[at]) + entry: n for at, i in enumerate(numbers) for entry, n in by_shard[i]["heavy"]}
         model.levels.append(level)
         contexts = int(sizes.sum())

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import monotone, ngrams
 from starmart.llm.monotone import Monotone
@@ -43,7 +44,8 @@ def dictionary_scores(texts, trained, least=1):
         grams[2].update(zip(seq, seq[1:]))
         grams[3].update(zip(seq, seq[1:], seq[2:]))
     total, size = sum(grams[1].values()), len(grams[1])
-    quantised = lambda share: ngrams.STEPS[np.searchsorted(ngrams.STEPS, share, side="right") - 1]
+    steps = ngrams.steps(total)
+    quantised = lambda share: steps[np.searchsorted(steps, share, side="right") - 1]
 
     def level(n, context, word, lower):
         if n == 3 and grams[2][context] < least:
@@ -86,6 +88,13 @@ def test_a_single_occurrence_is_evidence(spark):
     assert seen.score > unseen.score + 0.5
 
 
+def test_rare_successors_of_a_very_frequent_word_are_kept(spark):
+    docs = spark.range(60).select(F.repeat(F.lit("a "), 100_000).alias("text")).union(spark.sql("SELECT 'a a b'"))
+    model = ngrams.train(docs)
+    # Pairs: start-a, a-a, a-b, a-end, b-end; as many runs of three.
+    assert [int(level.starts[-1]) for level in model.levels] == [5, 5]
+
+
 def test_no_training_text(spark):
     none = spark.createDataFrame([], "id int, text string")
     model = ngrams.train(none)
