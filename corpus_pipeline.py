@@ -40,10 +40,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    groups = jaccard.near_duplicates(docs, width=5, percent=80)
-    kept = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the least id of each group of near duplicates.
+
+    Texts that share an id are documents of their own, so a unique one stays even if another is a
+    copy. Rows with a NULL id are not compared and all stay.
+    """
+    # The id and 62 bits of the text's hash as one number, in the order of the ids.
+    digest = F.shiftrightunsigned(F.xxhash64("text"), 2)
+    number = F.col("doc_id").cast("decimal(19,0)") * F.lit(2**62).cast("decimal(19,0)") + digest
+    numbered = docs.withColumn("_number", number.cast("decimal(38,0)"))
+    groups = jaccard.near_duplicates(numbered, width=5, percent=80, id_col="_number")
+    kept = groups.where(F.col("component_id") == F.col("_number")).select("_number").distinct()
+    chosen = numbered.join(kept, "_number", "left_semi").dropDuplicates(["_number"])
+    return chosen.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,13 @@ def test_one_of_many_copies_survives_the_removal_of_lines(spark):
     found = corpus_pipeline.drop_repeated_lines(spark, table(spark, rows), "").collect()
     wanted = [(19, copied), *((i, f"Own line {i}") for i in range(40, 52)), (60, footer), (None, "Second line")]
     assert sorted(map(tuple, found), key=str) == sorted(((i, t, len(t)) for i, t in wanted), key=str)
+
+
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    first, second, third = (" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "green", "blue"))
+    largest = 2**63 - 1
+    rows = [(1, first), (5, f"{first} more"), (5, second), (7, third), (7, third), (None, first), (None, "alone"), (8, None), (largest, f"{second} more"),
+            (largest, "last"), (-largest, "least")]
+    found = corpus_pipeline.keep_one_of_each(spark, table(spark, rows), "").select("doc_id", "text").collect()
+    wanted = [(1, first), (5, second), (7, third), (None, first), (None, "alone"), (8, None), (largest, "last"), (-largest, "least")]
+    assert sorted(map(tuple, found), key=str) == sorted(wanted, key=str)
