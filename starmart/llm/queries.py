@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontaminate, jaccard, language, lattice, lines, ngrams, packing, shard, toxicity, warc
+from starmart.llm.secrets import SecretLedger
 from starmart.llm.store import import_on_workers
+from starmart.session import work_dir
 
 
 def _bucket(id_col: str, of: int) -> Column:
@@ -84,3 +86,18 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a trigram model; a tenth of the documents is held out from training."""
     docs = _read(spark, root, "documents").select("doc_id", "text", (_bucket("doc_id", 10) == 0).alias("held_out"))
     return ngrams.score(docs, ngrams.train(docs.where(~F.col("held_out")))).drop("text")
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where.
+
+    The documents come in two deliveries; the second scans only texts that the first did not hold.
+    """
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    ledger = SecretLedger(spark, f"{work_dir(spark, 'secrets')}/ledger")
+    for delivery in range(2):
+        ledger.scan(docs.where(F.coalesce(_bucket("doc_id", 2), F.lit(0)) == delivery))
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return ledger.findings(docs).select("doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+                                        F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
