@@ -6,6 +6,8 @@ columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,18 @@ from starmart.llm.store import import_on_workers
 from starmart.session import work_dir
 
 
+def _on(docs: DataFrame, used: tuple[str, ...], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``stage`` keeps, with all columns. It sees only the ``used`` ones under their names, so
+    that none of the others can be taken for a column that it adds."""
+    names = {c: f"_column_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    return stage(docs.withColumnsRenamed(names)).select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a recognisable language; their ``lang`` becomes the predicted one."""
-    found = language.identify(docs, language.learn(docs)).where(language.is_identified())
-    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else c for c in docs.columns])
+    model = language.learn(docs)
+    return _on(docs, ("doc_id", "text", "lang"), lambda own: language.identify(own, model).where(language.is_identified())
+               .withColumn("lang", F.col("lang_pred")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,6 +37,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     text, one of each text therefore stays as it was, the one with the least id. Documents that
     were blank before go.
     """
+    return _on(docs, ("doc_id", "text", "n_chars"), lambda own: _without_repeated_lines(spark, own))
+
+
+def _without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     cleaned = lines.drop_common_lines(docs, min_docs=10, whole_col="_whole")
     has_text = lambda c: F.length(F.btrim(c, F.lit(lines.WHITE_SPACE))) > 0
     path = f"{work_dir(spark, 'cleaned')}/docs"
@@ -58,7 +72,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no ten-word passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontaminate.find_contamination(docs, benchmark, width=10).where("n_hit = 0").select(*docs.columns)
+    return _on(docs, ("doc_id", "text"), lambda own: decontaminate.find_contamination(own, benchmark, width=10).where("n_hit = 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
