@@ -25,8 +25,8 @@ UNDETERMINED = "und"
 
 
 def grams(word: str, length: int) -> list[str]:
-    """Character n-grams of a word with a blank at both ends."""
-    padded = f" {word} "
+    """Character n-grams of a word, with a blank at both ends if they are longer than a letter."""
+    padded = f" {word} " if length > 1 else word
     return [padded[i:i + length] for i in range(len(padded) - length + 1)]
 
 
@@ -89,13 +89,14 @@ class WordVotes(dict):
         return row
 
     def known(self, word: str) -> list[int]:
-        """Rows of ``logs`` for the word or else its longest known n-grams; the last row if there are none."""
+        """Rows of ``logs`` for the word or else its longest known n-grams; the last row, which has no votes, if there are none."""
+        if not any(map(str.isalpha, word)):  # such as a superscript number
+            return [len(self.logs) - 1]
         if (own := self.entries[0].get(word)) is not None:
             return [own]
-        padded = f" {word} "
         for length in range(LONGEST, 0, -1):
             of_length = self.entries[length]
-            found = [row for i in range(len(padded) - length + 1) if (row := of_length.get(padded[i:i + length])) is not None]
+            found = [row for gram in grams(word, length) if (row := of_length.get(gram)) is not None]
             if found:
                 return found
         return [len(self.logs) - 1]

@@ -96,6 +96,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
     dropping) and ``n_dropped``. A NULL or empty text is one empty line and comes back
     empty. Lines without anything but white space have no key and always stay. Every row
     counts as a document, so a repeated row counts again. An empty table gives an empty one.
+    Columns named like an added one are replaced.
     With ``whole_col``, a column of that name holds the text as it was before.
     """
     spark = docs.sparkSession
@@ -127,7 +128,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
     text = F.when(F.col("_marks").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(F.array_join(kept, "\n"))
     dropped = F.when(F.col("_marks").isNull(), 0).otherwise(F.size(F.filter("_marks", lambda mark: mark)))
     return joined.select(
-        *[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
+        *[text.alias(c) if c == text_col else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped", whole_col)],
         F.size(lines).cast("long").alias("n_lines"),
         dropped.cast("long").alias("n_dropped"),
         *([docs[text_col].alias(whole_col)] if whole_col else []),

@@ -229,12 +229,13 @@ def _bounds(contexts: int, n_words: int, shards: int, heavy: dict[int, int], sha
     return np.array(sorted(cuts - {0}), dtype=np.int64)
 
 
-def train(docs: DataFrame, order: int = 3, text_col: str = "text", least: int = 1, shard_tokens: int = 8_000_000) -> Model:
+def train(docs: DataFrame, order: int = 3, text_col: str = "text", least: int = 1, shard_tokens: int = 2_000_000) -> Model:
     """Count and store all levels of a model of n-grams up to ``order`` words.
 
     Learns from every row; a NULL text is empty and only has its end token. All n-grams are stored;
     with a higher ``least``, longer ones found fewer times are left to the shorter context. A task merges about
     ``shard_tokens`` tokens at a time; contexts with more successors than that are divided.
+    Raises OverflowError once distinct contexts times distinct words reach 2**63.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "ngrams")

@@ -97,17 +97,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, part = encoder_for(path), Counter(), TaskContext.get().partitionId()
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
-        for batch in batches:
-            source, rows = [], []
-            for row, text in enumerate(texts(batch.column(1))):
-                ids = encoder.encode(text.decode()) + end
-                for piece, (start, length) in enumerate(_cut(len(ids) // 4, capacity)):
-                    source.append(row)
-                    rows.append((piece, start, length, zlib.crc32(ids[start * 4:(start + length) * 4]), part, seen[length]))
-                    seen[length] += 1
-            columns = np.array(rows, dtype=np.int64).reshape(-1, len(names)).T
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(source, pa.int64())), *map(pa.array, columns)],
-                                             [id_col, *names])
+        try:
+            for batch in batches:
+                source, rows = [], []
+                for row, text in enumerate(texts(batch.column(1))):
+                    ids = encoder.encode(text.decode()) + end
+                    for piece, (start, length) in enumerate(_cut(len(ids) // 4, capacity)):
+                        source.append(row)
+                        rows.append((piece, start, length, zlib.crc32(ids[start * 4:(start + length) * 4]), part, seen[length]))
+                        seen[length] += 1
+                columns = np.array(rows, dtype=np.int64).reshape(-1, len(names)).T
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(source, pa.int64())), *map(pa.array, columns)],
+                                                 [id_col, *names])
+        finally:
+            encoder.forget()
 
     id_type = docs.schema[id_col].dataType.simpleString()
     stored = f"{work_dir(spark, 'packing')}/pieces"

@@ -7,6 +7,7 @@ import sys
 from array import array
 from functools import lru_cache
 
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -40,7 +41,7 @@ class TextEncoder:
     at ``cache_size`` pieces.
     """
 
-    def __init__(self, path: str, cache_size: int = 600_000):
+    def __init__(self, path: str, cache_size: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         letters = _letter_bytes()
@@ -67,8 +68,13 @@ class TextEncoder:
             out.append(ids)
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Free the memory of the pieces encoded so far."""
+        self.cache = {}
+        pa.default_memory_pool().release_unused()
+
 
 @lru_cache(maxsize=1)
 def encoder_for(path: str) -> TextEncoder:
-    """The encoder of a file, kept with its cache while the Python worker lives."""
+    """The encoder of a file, kept while the Python worker lives. Call ``forget`` at the end of a task."""
     return TextEncoder(path)

@@ -32,6 +32,8 @@ def test_common_lines_go_everywhere(spark):
         kept = [x for x in before if not key(x) or found[key(x)] < 20]
         assert (row.text, row.n_lines, row.n_dropped) == ("\n".join(kept), len(before), len(before) - len(kept))
     assert lines.drop_common_lines(text_table(spark, ["a"]).limit(0)).count() == 0
+    clash = lines.drop_common_lines(text_table(spark, ["a\nb"]).withColumn("n_lines", F.lit("replaced")), min_docs=2).first()
+    assert clash.asDict() == {"doc_id": 0, "text": "a\nb", "n_lines": 2, "n_dropped": 0}
 
 
 def test_benchmark_words_are_found(spark):
@@ -124,10 +126,12 @@ def test_languages_and_undetermined_texts(spark):
     make = lambda lang: " ".join("".join(rng.choices(letters[lang], k=rng.randint(2, 6))) for _ in range(12))
     rows = [(i, make(lang), lang) for i, lang in enumerate(["aa", "bb"] * 40)] + [(99, None, "aa"), (98, "abc", None)]
     model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    asked = [*(make(lang) for lang in ["aa", "bb"] * 10), None, "", "12 !?"]
+    asked = [*(make(lang) for lang in ["aa", "bb"] * 10), None, "", "12 !?", "²", "½ ③"]
     got = language.identify(text_table(spark, asked), model).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in got] == ["aa", "bb"] * 10 + ["und"] * 3
+    assert [r.lang_pred for r in got] == ["aa", "bb"] * 10 + ["und"] * 5
     assert all(0 <= r.score <= 1 for r in got)
+    unseen = language.identify(text_table(spark, ["Привет, мир", "κόσμε " * 9]), model).collect()
+    assert [r.score for r in unseen] == [0.5, 0.5]
 
 
 def test_toxic_words_in_new_texts(spark):

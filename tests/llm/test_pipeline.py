@@ -1,5 +1,7 @@
 """Which documents the stages of the corpus pipeline keep. All texts are made up for the tests."""
 
+import random
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, n_chars int"
@@ -26,3 +28,21 @@ def test_near_duplicates_with_missing_and_shared_ids(spark):
     found = corpus_pipeline.keep_one_of_each(spark, table(spark, rows), "").select("doc_id", "text").collect()
     wanted = [(1, first), (5, second), (7, third), (None, first), (None, "alone"), (8, None), (largest, "last"), (-largest, "least")]
     assert sorted(map(tuple, found), key=str) == sorted(wanted, key=str)
+
+
+def test_all_stages_with_clashing_columns(spark, scratch):
+    words = "red green blue grey black white pink brown gold silver".split()
+    prose = lambda i: " ".join(random.Random(i).choices(words, k=40))
+    passage = " ".join(f"question{i}" for i in range(12))
+    rows = [(i, prose(i), "en") for i in range(12)] + [(20, prose(3), "en"), (21, f"{prose(5)} {passage}", "en"), (22, None, None), (23, "12 ½", None)]
+    rows += [(i, f"shared footer\n{prose(i)}", "en") for i in range(30, 42)]
+    clashing = ["n_chars", "score", "n_lines", "n_dropped", "n_words", "n_hit", "items", "spans", "lang_pred", "common", "piece"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", *[f"CAST(doc_id AS int) AS {c}" for c in clashing])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        assert all(r.score == r.doc_id and r.n_lines == r.doc_id and r.n_hit == r.doc_id for r in kept.collect()), name
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in packed.collect()} == {*range(12), *range(30, 42)}
