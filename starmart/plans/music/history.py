@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import user_id
 from starmart.functions.time import from_epoch_ms
+from starmart.operators.asof import join_as_of
 from starmart.operators.ids import dense_ids
+from starmart.plans.music.activity import upsert_matches
 from starmart.plans.music.inputs import user_plays
 
 HOUR_MS = 3_600_000
@@ -41,6 +43,18 @@ def user_versions(log: DataFrame) -> DataFrame:
         F.lead(start).over(Window.partitionBy("user_id").orderBy("version")).alias("valid_to"), "plays")
 
 
+def songplays_as_of(log: DataFrame, catalog: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every play with its matched song ids and its user as they were when it began.
+
+    ``versions`` are those of ``user_versions``. A play without a user has NULL in their columns."""
+    plays = upsert_matches(log, catalog).select(
+        from_epoch_ms(F.col("ts")).alias("start_time"), user_id(F.col("userId")).alias("user_id"), "song_id", "artist_id",
+        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
+    found = join_as_of(plays, versions, ["user_id"], "start_time", "valid_from", F.col("version"), "user")
+    return found.select(*plays.columns, F.col("user.version").alias("user_version"), "user.first_name", "user.last_name", "user.gender",
+                        "user.level")
+
+
 def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     both = F.lit(True)
     for key in keys:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.music import activity, catalog, keyed, specs
+from starmart.plans.music import activity, catalog, history, keyed, specs
 from starmart.plans.music.inputs import read_inputs, read_log
 from starmart.plans.music.staging import EVENT_FIELDS, RUN_PATH_TEMPLATE, STAGING_EVENTS, stage_events, stage_songs
 from starmart.quality.checks import assert_nonempty, check_nonempty
@@ -62,6 +62,17 @@ def run_music_star_upsert(spark: SparkSession, input_root: str, output_root: str
     return paths
 
 
+def run_music_star_as_of(spark: SparkSession, input_root: str, output_root: str, fmt: str = "tables") -> dict[str, str]:
+    """Star with history: every version of each user, and plays that carry the version of their moment."""
+    use_job_settings(spark)
+    song_files, log = read_inputs(spark, input_root, fmt)
+    paths = _paths(output_root, ("users", "songplays"))
+    write_parquet(history.user_versions(log), paths["users"])
+    songs = catalog.song_catalog(catalog.dim_songs(song_files, "upsert"), catalog.dim_artists(song_files, "upsert"))
+    write_parquet(history.songplays_as_of(log, songs, spark.read.parquet(paths["users"])), paths["songplays"])
+    return paths
+
+
 def run_music_lake(spark: SparkSession, input_root: str, output_root: str, fmt: str = "tables") -> dict[str, str]:
     """Data-lake star as partitioned Parquet: songs by (year, artist_id), time and
     songplays by (year, month); plays without a catalog match are dropped."""

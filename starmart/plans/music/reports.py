@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_nonempty, user_id
 from starmart.functions.time import from_epoch_ms
 from starmart.operators.aggregate import count_changes
+from starmart.operators.asof import join_as_of
 from starmart.operators.ordering import preview, top_k
-from starmart.plans.music.inputs import plays, user_plays
+from starmart.plans.music.inputs import PLAY_PAGE, plays, user_plays
 
 # Width of the time slices used to spread one user's plays over many tasks.
 SLICE_MS = 60_000
@@ -154,3 +155,35 @@ def near_miss_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
         F.min("min_duration").alias("min_duration"),
         F.max("max_duration").alias("max_duration"),
     )
+
+
+FEEDBACK = {"thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist"}
+
+
+def song_feedback(log: DataFrame) -> DataFrame:
+    """Plays, thumbs and playlist additions per (song, artist). Repeated log rows count once.
+
+    Feedback names no song in the log. It goes to the latest play of its user and session that began at or
+    before it; of plays at the same moment, to the one with the largest item, song and artist. Feedback without
+    such a play is left out."""
+    events = log.drop("log_file").distinct().select("userId", "sessionId", F.timestamp_millis("ts").alias("at"), "page", "itemInSession", "song", "artist")
+    heard = plays(events).select("userId", "sessionId", "at", "itemInSession", "song", "artist")
+    given = events.where(F.col("page").isin(*FEEDBACK.values())).select("userId", "sessionId", "at", "page")
+    order = F.struct("itemInSession", "song", "artist")
+    credited = join_as_of(given, heard, ["userId", "sessionId"], "at", "at", order, "play").where("play IS NOT NULL")
+    all_rows = heard.select("song", "artist", F.lit(PLAY_PAGE).alias("page")).unionByName(credited.select("play.song", "play.artist", "page"))
+    of_page = lambda page: F.count_if(F.col("page") == page)
+    return all_rows.groupBy("song", "artist").agg(of_page(PLAY_PAGE).alias("plays"), *[of_page(p).alias(n) for n, p in FEEDBACK.items()])
+
+
+def songs_played_together(log: DataFrame, most: int = 10) -> DataFrame:
+    """For each song, the ``most`` songs that share the most sessions with it, ranked from 1.
+
+    Songs are distinct (song, artist) pairs, and a session is a (userId, sessionId) pair in which repeats of a
+    song count once. Ties go to the first song and then artist in code-point order. Songs without a companion are absent."""
+    heard = plays(log).where("song IS NOT NULL AND artist IS NOT NULL").select("userId", "sessionId", F.struct("song", "artist").alias("one")).distinct()
+    pairs = heard.join(heard.withColumnRenamed("one", "other"), ["userId", "sessionId"]).where("one <> other")
+    shared = pairs.groupBy("one", "other").agg(F.count(F.lit(1)).alias("sessions"))
+    rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("sessions"), "other"))
+    return shared.withColumn("rank", rank).where(F.col("rank") <= most).select(
+        "one.song", "one.artist", "rank", F.col("other.song").alias("other_song"), F.col("other.artist").alias("other_artist"), "sessions")

@@ -142,6 +142,12 @@ def build_music_star_upsert(spark, root):
     return spark.read.parquet(paths["songplays"])
 
 
+def songplays_as_of(spark, root):
+    """The plays of the star with history, each with its user as they were at that moment."""
+    paths = jobs.run_music_star_as_of(spark, root, work_dir(spark, "music_as_of"))
+    return spark.read.parquet(paths["songplays"])
+
+
 def build_music_lake(spark, root):
     paths = jobs.run_music_lake(spark, root, work_dir(spark, "music_lake"))
     return jobs.read_lake_songplays(spark, paths["songplays"])
@@ -298,6 +304,14 @@ def lake_layout_options(spark, root):
                                         work_dir(spark, "song_layouts"))
 
 
+def song_feedback(spark, root):
+    return reports.song_feedback(_log(spark, root))
+
+
+def songs_played_together(spark, root):
+    return reports.songs_played_together(_log(spark, root))
+
+
 def late_log_rows(spark, root):
     return reports.late_log_rows(_log(spark, root))
 
