@@ -22,6 +22,7 @@ from starmart.quality.checks import assert_nonempty, check_nonempty
 from starmart.session import use_job_settings
 from starmart.sinks.files import (
     refresh_table,
+    replace_partitions,
     reset_tables,
     write_csv,
     write_parquet,
@@ -135,29 +136,23 @@ def backfill_music_warehouse(spark: SparkSession, log_root: str, song_files: Dat
 
     Each date's file is the one that ``template`` names below ``log_root``; its name must hold
     the date as yyyy-MM-dd. Staged events and songplays are kept by run date, and only the
-    given dates are replaced, so any of them can be loaded again. A date whose new file has
-    no rows keeps what it had."""
+    given dates are replaced, in full, so any of them can be loaded again."""
     use_job_settings(spark)
     paths = _paths(output_root, specs.WAREHOUSE_GATE_ORDER)
     files = [f"{log_root.rstrip('/')}/{render_run_path(template, day)}" for day in run_dates]
     run_date = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), r".*(\d{4}-\d{2}-\d{2})", 1)).alias("run_date")
     json_paths = [f"$.{EVENT_FIELDS[f.name]}" for f in STAGING_EVENTS.fields]
-    _replace_dates(read_json_mapped(spark, files, STAGING_EVENTS, json_paths=json_paths, extra=[run_date]),
-                   paths["staging_events"])
+    replace_partitions(read_json_mapped(spark, files, STAGING_EVENTS, json_paths=json_paths, extra=[run_date]),
+                       paths["staging_events"], "run_date", run_dates)
     refresh_table(stage_songs(song_files), paths["staging_songs"])
     events, staged_songs = spark.read.parquet(paths["staging_events"]), spark.read.parquet(paths["staging_songs"])
     loaded = events.where(F.col("run_date").isin(list(run_dates)))
-    _replace_dates(activity.songplays_warehouse(loaded, staged_songs, keep=("run_date",)), paths["songplays"])
+    replace_partitions(activity.songplays_warehouse(loaded, staged_songs, keep=("run_date",)), paths["songplays"], "run_date", run_dates)
     _refresh_warehouse_dimensions(events, staged_songs, spark.read.parquet(paths["songplays"]), paths)
     _gate(spark, paths, specs.WAREHOUSE_GATE_ORDER, f"{output_root.rstrip('/')}/checks/nonempty")
     return paths
 
 
-def _replace_dates(df: DataFrame, path: str) -> None:
-    """Replace the run dates that ``df`` holds and leave the others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
-
-
 def run_keyed_tables(spark: SparkSession, input_root: str, output_root: str, fmt: str = "tables",
                      buckets: int | None = None) -> DataFrame:
     """Keyed music job: write the quoted CSV extract, recreate the three lookup

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from starmart.operators.aggregate import key_summary
 from starmart.operators.ordering import presence_flags, sorted_domain
 from starmart.operators.relational import any_missing
-from starmart.plans.states import cleaning, jobs, model
+from starmart.plans.states import cleaning, jobs, layouts, model
 from starmart.quality import checks
+from starmart.quality.differences import table_differences
 from starmart.session import use_job_settings, work_dir
 from starmart.sinks.files import create_table_as, write_csv, write_parquet
 from starmart.sources.files import read_written_csv
@@ -132,6 +133,29 @@ def build_states_star_local(spark, root):
     return spark.read.parquet(paths["fact_immigration"])
 
 
+def refresh_arrivals_dashboard(spark, root):
+    """Counts per state, day and purpose after two loads: the later half of the daily deliveries, then the earlier one."""
+    use_job_settings(spark)
+    days = [row[0] for row in raw.load(spark, root, "arrivals").select("dtadfile").distinct().orderBy(F.desc("dtadfile")).collect()]
+    out = work_dir(spark, "arrivals_dashboard")
+    for part in (days[:len(days) // 2], days[len(days) // 2:]):
+        path = jobs.refresh_arrivals_dashboard(spark, root, out, part)
+    return jobs.read_arrivals_dashboard(spark, path)
+
+
+def states_star_differences(spark, root):
+    """Arrivals on which the facts of the single-site and the cluster job disagree."""
+    local, cloud = build_states_star_local(spark, root), build_states_star_cloud(spark, root)
+    return table_differences(local, cloud, ("local", "cloud")).select("cicid", "side", "surplus")
+
+
+def arrivals_clustered_layout(spark, root):
+    """Files that a lookup of one state, port or day must read in the clustered fact."""
+    columns, out = ["i94addr", "i94port", "arrdate"], work_dir(spark, "arrivals_clustered")
+    layouts.write_clustered(build_states_star_cloud(spark, root), out, columns)
+    return layouts.files_per_lookup(spark, out, columns)
+
+
 # Reports and checks -----------------------------------------------------------------
 
 def check_references(spark, root):

@@ -109,3 +109,10 @@ def profile_describe(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.col("_top.value").alias("top"),
         (-F.col("_top.neg")).cast("long").alias("freq"),
     )
+
+
+def filled_fields(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source, every field that some record fills, its type and the number of records that do."""
+    nulls = profile_nulls(sources)
+    return nulls.where("non_null > 0").select(F.col("table_name").alias("source"), F.col("column_name").alias("field_name"),
+                                              F.col("data_type").alias("field_type"), F.col("non_null").alias("filled"))

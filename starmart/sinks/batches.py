@@ -1,4 +1,4 @@
-"""Tables that a stream appends to batch by batch, each batch in a folder of its own.
+"""Tables that grow batch by batch, each batch in a folder of its own.
 
 A batch that is run again after a failure replaces its folder, so it counts once.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,20 @@ def refresh_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: str, values: Sequence) -> None:
+    """Replace the partitions of ``values`` in a table partitioned by column ``by``, and leave the others.
+
+    A value without rows in ``df`` gets an empty partition, so nothing of an earlier load stays."""
+    df = df.persist()
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    filled = {str(row[0]) for row in df.select(by).distinct().collect()}
+    df.unpersist()
+    columns = T.StructType([f for f in df.schema.fields if f.name != by])
+    for value in sorted({str(v) for v in values} - filled):
+        folder = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)
+        df.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{by}={folder}")
+
+
 def create_table_as(df: DataFrame, path: str, if_not_exists: bool = True) -> None:
     """Materialise a query: skip an existing table, or fail on one."""
     df.write.mode("ignore" if if_not_exists else "errorifexists").parquet(path)

@@ -17,7 +17,7 @@ from starmart.plans.music.specs import WAREHOUSE
 from starmart.plans.music.staging import STAGING_EVENTS, STAGING_SONGS, stage_events, stage_songs
 from starmart.session import use_job_settings
 from starmart.sinks.versioned import VersionedTable
-from starmart.streaming.batches import BatchTable
+from starmart.sinks.batches import BatchTable
 from starmart.streaming.logs import read_log_stream, read_song_stream
 
 PLAY = ("play_batch", "play")

@@ -16,7 +16,7 @@ from starmart.functions.time import from_epoch_ms
 from starmart.plans.music.inputs import PLAY_PAGE
 from starmart.session import use_job_settings
 from starmart.spec import schema
-from starmart.streaming.batches import BatchTable
+from starmart.sinks.batches import BatchTable
 from starmart.streaming.logs import read_log_stream
 
 GAP_MS = 30 * 60_000

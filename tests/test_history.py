@@ -69,6 +69,13 @@ def test_a_run_date_can_be_loaded_again(spark, scratch):
     assert loaded(days) == {days[0]: ("SO1", 7, 2), days[1]: ("SO1", 7, 1)}
     deliver(days[0], 3)
     assert loaded(days[:1]) == {days[0]: ("SO1", 7, 3), days[1]: ("SO1", 7, 1)}
+    # A new file without plays, or without any row, leaves none of the date's plays.
+    (folder / f"{days[0]}-events.json").write_text('{"page": "Home", "userId": "7"}')
+    assert loaded(days[:1]) == {days[1]: ("SO1", 7, 1)}
+    assert spark.read.parquet(f"{scratch}/out/staging_events").where(f"run_date = '{days[0]}'").count() == 1
+    deliver(days[0], 0)
+    assert loaded(days[:1]) == {days[1]: ("SO1", 7, 1)}
+    assert spark.read.parquet(f"{scratch}/out/staging_events").where(f"run_date = '{days[0]}'").count() == 0
 
 
 def test_a_month_loaded_twice_changes_nothing(spark, scratch):
@@ -79,3 +86,15 @@ def test_a_month_loaded_twice_changes_nothing(spark, scratch):
     first = load(4)
     both = load(5)
     assert set(first) < set(both) and set(load(4)) == set(both)
+
+
+def test_arrivals_delivered_again_count_once(spark, scratch):
+    root = data_root("odd")
+    days = [r[0] for r in spark.read.parquet(f"{root}/arrivals.parquet").select("dtadfile").distinct().collect()]
+
+    def load(folder, *parts):
+        for part in parts:
+            path = states_jobs.refresh_arrivals_dashboard(spark, root, f"{scratch}/{folder}", part)
+        return sorted(map(tuple, states_jobs.read_arrivals_dashboard(spark, path).collect()))
+
+    assert load("once", days) == load("parts", days[:100], days[50:], days[:7], [None, "not a day"])

@@ -3,11 +3,15 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from starmart.plans.music import activity
 from starmart.plans.music.staging import stage_songs
+from starmart.streaming.late_songs import ResolvedSongplays, run_resolved_songplays
+from starmart.streaming.sessions import current_sessions, run_incremental_sessions, session_parts, sessions_from_parts
 from starmart.streaming.songplays import run_incremental_songplays
 from starmart.streaming.users import current_users, run_incremental_users
-from tests.rows import LOG_COLUMNS, log_frame, log_row, song_frame, song_row
+from tests.rows import LOG_COLUMNS, SONG_COLUMNS, log_frame, log_row, song_frame, song_row
 
 
 def deliver(folder, name, rows):
@@ -58,3 +62,57 @@ def test_incremental_users_match_batch_with_late_files_and_replays(spark, scratc
     after = sorted(tuple(r) for r in current_users(spark, state).collect())
     batch = sorted(tuple(r) for r in activity.dim_users(log_frame(spark, DAY1 + DAY2 + LATE), "upsert").collect())
     assert before == after == batch
+
+
+def test_sessions_grow_and_join_with_late_files(spark, scratch):
+    minute = 60_000
+    at = lambda *minutes, **kw: [log_row(ts=1541289600000 + round(m * minute), **kw) for m in minutes]
+    files = [at(100, 61, 31) + at(5, userId="") + at(3, userId="2", page="Home"), at(0, 130.001, 130.001), at(70.5, userId="2"), at(33, userId="2", sessionId=9)]
+    batch = sorted(map(tuple, sessions_from_parts(session_parts(log_frame(spark, sum(files, [])))).collect()))
+    assert [(r[0], r[3], r[4]) for r in batch] == [(1, 1, 1), (1, 2, 2), (1, 1, 1), (1, 2, 2), (2, 2, 1), (2, 1, 1)]
+    for order in ([0, 1, 2, 3], [3, 1, 0, 2]):
+        logs, out, ckpt = (f"{scratch}/{order[0]}/{name}" for name in ("log_data", "sessions", "ckpt"))
+        for i in order:
+            deliver(logs, f"{i}.json", files[i])
+            if i % 2:
+                run_incremental_sessions(spark, logs, out, ckpt, max_files_per_trigger=1)
+        run_incremental_sessions(spark, logs, out, ckpt)
+        assert sorted(map(tuple, current_sessions(spark, out).collect())) == batch
+
+
+def test_plays_find_songs_that_come_later(spark, scratch):
+    songs = [song_row(), song_row(song_id="SO2"), song_row(song_id="SO3", title="Other", duration=50.4)]
+    logs, records, out, ckpt = (f"{scratch}/{name}" for name in ("log_data", "song_data", "songplays", "ckpt"))
+
+    def add_song(i):
+        os.makedirs(records, exist_ok=True)
+        with open(f"{records}/{i}.json", "w", encoding="utf-8") as file:
+            json.dump({k: v for k, v in zip(SONG_COLUMNS, songs[i], strict=True) if k != "file_name"}, file)
+
+    def result(days, n):
+        wanted = activity.warehouse_fact_from_raw(log_frame(spark, days), song_frame(spark, songs[:n]))
+        got = ResolvedSongplays(spark, out).read()
+        assert got.columns == wanted.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
+
+    os.makedirs(records)
+    deliver(logs, "1.json", DAY1)
+    run_resolved_songplays(spark, logs, records, out, ckpt)
+    result(DAY1, 0)
+    add_song(0)
+    run_resolved_songplays(spark, logs, records, out, ckpt)
+    result(DAY1, 1)
+    add_song(1)
+    add_song(2)
+    deliver(logs, "2.json", DAY2 + DAY2[:1])
+    deliver(logs, "3.json", LATE)
+    run_resolved_songplays(spark, logs, records, out, ckpt, max_files_per_trigger=1)
+    result(DAY1 + DAY2 + DAY2[:1] + LATE, 3)
+    # A batch that is applied again, as after a failure, changes nothing.
+    table = ResolvedSongplays(spark, out)
+    last = table.open.latest_version()
+    events, staged = table.plays.read().where(f"batch = {last}").drop("play_batch", "play", "batch"), table.songs.read().where(f"batch = {last}").drop("batch")
+    again = events.select(F.struct("*").alias("event"), F.lit(None).cast(staged.schema).alias("song")).unionByName(
+        staged.select(F.lit(None).cast(events.schema).alias("event"), F.struct("*").alias("song"))).checkpoint()
+    table.apply(again, last)
+    result(DAY1 + DAY2 + DAY2[:1] + LATE, 3)
