@@ -9,7 +9,6 @@ later steps start from stored data rather than recomputing the lineage.
 from __future__ import annotations
 
 import datetime as dt
-import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,8 @@ from starmart.plans.music.staging import EVENT_FIELDS, RUN_PATH_TEMPLATE, STAGIN
 from starmart.quality.checks import assert_nonempty, check_nonempty
 from starmart.session import use_job_settings
 from starmart.sinks.files import (
+    drop_query_table,
+    query_table_name,
     refresh_table,
     replace_partitions,
     reset_tables,
@@ -165,14 +166,19 @@ def run_keyed_tables(spark: SparkSession, input_root: str, output_root: str, fmt
     root = output_root.rstrip("/")
     extract = keyed.event_extract(log)
     write_csv(extract, f"{root}/event_datafile", header=True)
-    suffix = zlib.crc32(root.encode("utf-8"))
     counts = None
     for name, (part, clus, values) in keyed.TABLES.items():
         table = keyed.query_table(extract, name)
-        table_name = f"{name}_{suffix}"
+        table_name = query_table_name(name, f"{root}/{name}")
         spark.createDataFrame([], table.schema).write.mode("overwrite").parquet(f"{root}/{name}")
         write_query_table(table, table_name, f"{root}/{name}", part, clus, buckets)
         stored = spark.table(table_name)
         c = stored.groupBy().count().selectExpr(f"'{name}' as table_name", "count as row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def drop_keyed_tables(spark: SparkSession, output_root: str) -> None:
+    """Remove the lookup tables of an earlier ``run_keyed_tables`` from the catalog. Their files stay."""
+    for name in keyed.TABLES:
+        drop_query_table(spark, name, f"{output_root.rstrip('/')}/{name}")

@@ -8,12 +8,13 @@ time) replaces an earlier one with the same key, as an insert does there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import user_id
 from starmart.operators.aggregate import dedupe_by_key
 from starmart.plans.music.inputs import extract_rows
+from starmart.session import use_job_settings
 
 EXTRACT_COLUMNS = ("artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
                    "location", "sessionId", "song", "userId")
@@ -72,17 +73,18 @@ def lookup(table: DataFrame, key: dict) -> DataFrame:
     """Rows of ``table`` whose key columns equal the given literal values.
 
     Literal equality on the first partition-key column lets a bucketed table read
-    a single bucket (with ``spark.sql.sources.bucketing.autoBucketedScan.enabled``
-    off, see ``use_lookup_settings``)."""
+    a single bucket, if the table comes from a ``lookup_session``."""
     cond = F.lit(True)
     for column, value in key.items():
         cond = cond & (F.col(column) == F.lit(value))
     return table.where(cond)
 
 
-def use_lookup_settings(spark) -> None:
-    """Keep bucketed scans for key lookups so that bucket pruning applies."""
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+def lookup_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for key lookups, in which scans of bucketed tables skip the other buckets."""
+    session = use_job_settings(spark.newSession())
+    session.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    return session
 
 
 def _default_key(extract: DataFrame, keys: list[str], distinct: str | None = None) -> dict | None:

@@ -9,7 +9,6 @@ stored, read back.
 from __future__ import annotations
 
 import datetime as dt
-import zlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from starmart.quality import checks
 from starmart.session import use_job_settings, work_dir
 from starmart.sinks.files import (
     append_rows,
+    query_table_name,
     refresh_table,
     reset_tables,
     write_csv,
@@ -209,11 +209,11 @@ def _stored_query_table(spark, root, name):
     sorted by its clustering key."""
     extract = keyed.event_extract(_log(spark, root))
     out = work_dir(spark, f"keyed_{name}")
-    table_name = f"{name}_{zlib.crc32(out.encode('utf-8'))}"
+    table_name = query_table_name(name, out)
     part, clus, _ = keyed.TABLES[name]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_query_table(keyed.query_table(extract, name), table_name, out, part, clus, buckets)
-    return extract, spark.table(table_name)
+    return extract, keyed.lookup_session(spark).table(table_name)
 
 
 def session_item_table(spark, root):
@@ -230,19 +230,16 @@ def song_listener_table(spark, root):
 
 def song_at_session_item(spark, root, session: int | None = None, item: int | None = None):
     extract, table = _stored_query_table(spark, root, "session_item")
-    keyed.use_lookup_settings(spark)
     return keyed.song_at_session_item(extract, table, session, item)
 
 
 def user_session_playlist(spark, root, user: int | None = None, session: int | None = None):
     extract, table = _stored_query_table(spark, root, "user_session")
-    keyed.use_lookup_settings(spark)
     return keyed.user_session_playlist(extract, table, user, session)
 
 
 def listeners_of_song(spark, root, song: str | None = None):
     extract, table = _stored_query_table(spark, root, "song_listener")
-    keyed.use_lookup_settings(spark)
     return keyed.listeners_of_song(extract, table, song)
 
 

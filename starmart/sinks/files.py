@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Mapping, Sequence
 
@@ -102,6 +103,16 @@ def create_table_as(df: DataFrame, path: str, if_not_exists: bool = True) -> Non
     df.write.mode("ignore" if if_not_exists else "errorifexists").parquet(path)
 
 
+def query_table_name(name: str, path: str) -> str:
+    """A catalog name that belongs to one folder, so that two runs never share a table."""
+    return f"{name}_{hashlib.md5(path.rstrip('/').encode('utf-8')).hexdigest()}"
+
+
+def drop_query_table(spark: SparkSession, name: str, path: str) -> None:
+    """Forget the table of ``name`` in ``path``. Its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {query_table_name(name, path)}")
+
+
 def write_query_table(df: DataFrame, name: str, path: str, partition_key: Sequence[str],
                       cluster_key: Sequence[str], buckets: int) -> None:
     """Store a key-unique table laid out for one access path: bucketed by its

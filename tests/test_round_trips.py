@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import conform_keys
-from starmart.plans.music import specs
+from starmart.plans.music import jobs, specs, tables
 from starmart.quality.checks import QualityError, check_duplicates, count_violations
 from starmart.session import checkpoint_root
 from starmart.sinks.files import write_csv, write_query_table
 from starmart.sources.files import read_csv_text, read_written_csv
+from tests.support import data_root
 
 ROWS = [(1, "two\nlines"), (2, ""), (3, None), (4, 'a "quoted", part '), (5, " é\r\n")]
 
@@ -67,3 +68,16 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(Session)
+
+
+def test_lookups_leave_the_session_as_it_was_and_tables_can_be_dropped(spark, scratch):
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    before = spark.conf.get(setting)
+    assert tables.song_at_session_item(spark, data_root("sf0.001")).count() == 1
+    assert spark.conf.get(setting) == before
+    known = {t.name for t in spark.catalog.listTables()}
+    jobs.run_keyed_tables(spark, data_root("sf0.001"), f"{scratch}/keyed")
+    assert len({t.name for t in spark.catalog.listTables()} - known) == 3
+    jobs.drop_keyed_tables(spark, f"{scratch}/keyed")
+    assert {t.name for t in spark.catalog.listTables()} == known
+    assert spark.read.parquet(f"{scratch}/keyed/session_item").count() > 0
