@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import user_id
+from starmart.operators.similar import similar_texts
 from starmart.plans.music.inputs import plays
 
 # Largest accepted difference between a play's length and a song's duration.
@@ -36,3 +37,19 @@ def closest_songs(log: DataFrame, song_files: DataFrame) -> DataFrame:
     return plays(log).join(best, ["song", "artist", "length"], "left").select(
         "ts", "sessionId", "itemInSession", user_id(F.col("userId")).alias("user_id"),
         "best.song_id", "best.artist_id", "best.seconds_off")
+
+
+def misspelt_titles(log: DataFrame, song_files: DataFrame, edits: int = 2) -> DataFrame:
+    """Songs heard under a title and artist that no song record has, with the record that was probably meant.
+
+    That is one of the same artist whose title is at most ``edits`` typing errors away, the nearest first, then the
+    first title and song id. Letter case and outer spaces don't count. Songs without such a record are left out.
+    """
+    heard = plays(log).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays")).withColumn("t", _plain("song")).withColumn("a", _plain("artist"))
+    songs = song_files.select("title", "artist_name", "song_id", _plain("title").alias("similar"), _plain("artist_name").alias("a")).distinct()
+    exact = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"))
+    missed = heard.join(exact, ["song", "artist"], "left_anti")
+    near = similar_texts(missed.select("t"), songs.select("similar"), edits).withColumnRenamed("text", "t")
+    best = F.min(F.struct("distance", "title", "song_id")).alias("best")
+    found = missed.join(near, "t").join(songs, ["similar", "a"]).groupBy("song", "artist", "plays").agg(best)
+    return found.select("song", "artist", "plays", "best.title", "best.song_id", F.col("best.distance").alias("typing_errors"))

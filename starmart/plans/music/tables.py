@@ -285,6 +285,12 @@ def songplays_best_match(spark, root):
     return matching.closest_songs(log, song_files)
 
 
+def misspelt_titles(spark, root):
+    """Songs heard under a mistyped title, with the catalog song that was probably meant."""
+    song_files, log = _inputs(spark, root)
+    return matching.misspelt_titles(log, song_files)
+
+
 def dim_users_history(spark, root):
     """Users with a version for each change of name, gender or level."""
     return history.user_versions(_log(spark, root))

@@ -50,6 +50,15 @@ def test_layouts_hold_the_same_songs(spark, scratch):
     assert found["artist_buckets"].files <= 2 and all(r.bytes > 0 and r.files >= r.folders for r in found.values())
 
 
+def test_the_song_meant_by_a_mistyped_title(spark):
+    songs = song_frame(spark, [song_row(title="Yellow River", song_id="SO2"), song_row(title="Yellow Rivers", song_id="SO1"),
+                               song_row(title="Yellow River", artist_name="Other", song_id="SO0")])
+    heard = ["Yelow River", "Yelow River", "yellow  rivers ", "Yellow River", "Yellow", None]
+    rows = [log_row(song=song, artist="Band " if song == heard[0] else "Band") for song in heard] + [log_row(song="Yelow River", artist="Nobody")]
+    found = matching.misspelt_titles(log_frame(spark, rows), songs).orderBy("song").collect()
+    assert [tuple(r) for r in found] == [("Yelow River", "Band ", 2, "Yellow River", "SO2", 1), ("yellow  rivers ", "Band", 1, "Yellow Rivers", "SO1", 1)]
+
+
 def test_a_run_date_can_be_loaded_again(spark, scratch):
     days = [dt.date(2018, 11, 4), dt.date(2018, 11, 5)]
     folder = Path(scratch) / "log_data/2018/11"
