@@ -13,15 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_rows(df: DataFrame, where: Column | None = None) -> DataFrame:
-    """One-row frame with the row count (optionally of rows matching ``where``)."""
-    return df.agg((F.count_if(where) if where is not None else F.count(F.lit(1))).alias("row_count"))
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One whole row per key: the first by ``order``.
 
@@ -33,18 +24,6 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def count_by(df: DataFrame, keys: Sequence[str | Column], col: str, name: str = "count") -> DataFrame:
-    """Non-null count of ``col`` per group."""
-    return df.groupBy(*keys).agg(F.count(col).alias(name))
-
-
-def summarize_by(df: DataFrame, keys: Sequence[str | Column],
-                 sums: Sequence[str] = (), means: Sequence[str] = ()) -> DataFrame:
-    """Grouped SUM and plain AVG; an all-NULL sum is NULL."""
-    aggs = [F.sum(c).alias(c) for c in sums] + [F.avg(c).alias(c) for c in means]
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def key_summary(df: DataFrame, key: str) -> DataFrame:
     """Rows, filled rows, exact distinct count, smallest and largest value of ``key``."""
     c = F.col(key)

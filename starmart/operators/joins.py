@@ -61,11 +61,6 @@ def lookup_first(events: DataFrame, catalog: DataFrame, pairs: Pairs, order: Seq
     return events.join(unique, _condition(events, unique, pairs), "left")
 
 
-def enrich_left(df: DataFrame, wide: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach the columns of ``wide`` (one row per key) to their base rows."""
-    return df.join(wide, list(on), "left")
-
-
 def conform_keys(df: DataFrame, key: str, *others: tuple[DataFrame, str]) -> DataFrame:
     """Keep rows whose ``key`` occurs in every other table (NULL keys drop).
 
@@ -85,11 +80,3 @@ def translate_key(df: DataFrame, bridge: DataFrame, from_col: str, to_col: str,
     pairs = bridge.select(F.col(from_col).alias("_from"), F.col(to_col).alias(to_col)).distinct()
     joined = df.join(pairs, df[df_col] == pairs["_from"], "inner")
     return joined.drop(df_col, "_from")
-
-
-def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Left-join a fact to several dimensions: (dimension, fact key, dimension key)."""
-    out = fact
-    for dim, fkey, dkey in dims:
-        out = out.join(dim, out[fkey] == dim[dkey], "left")
-    return out

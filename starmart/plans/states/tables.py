@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.aggregate import key_summary
 from starmart.operators.ordering import presence_flags, sorted_domain
-from starmart.operators.relational import any_missing
 from starmart.plans.states import cleaning, jobs, layouts, model
 from starmart.quality import checks
 from starmart.quality.differences import table_differences
+from starmart.quality.profile import any_missing
 from starmart.session import use_job_settings, work_dir
 from starmart.sinks.files import create_table_as, write_csv, write_parquet
 from starmart.sources.files import read_written_csv
@@ -151,9 +151,9 @@ def states_star_differences(spark, root):
 
 def arrivals_clustered_layout(spark, root):
     """Files that a lookup of one state, port or day must read in the clustered fact."""
-    columns, out = ["i94addr", "i94port", "arrdate"], work_dir(spark, "arrivals_clustered")
-    layouts.write_clustered(build_states_star_cloud(spark, root), out, columns)
-    return layouts.files_per_lookup(spark, out, columns)
+    columns = ["i94addr", "i94port", "arrdate"]
+    stored = layouts.write_clustered(build_states_star_cloud(spark, root), work_dir(spark, "arrivals_clustered"), columns)
+    return layouts.files_per_lookup(stored, columns)
 
 
 # Reports and checks -----------------------------------------------------------------

@@ -40,7 +40,7 @@ def candidate_keys(df: DataFrame, table_name: str, sample_rows: int = 20_000) ->
     """Every smallest set of columns without NULLs in which no two distinct rows agree.
 
     Returns ``table_name``, ``key_columns`` (in the table's order, joined by commas) and ``column_count``; a table without any key
-    has one row with NULL and 0. Rows that are repeated exactly count once.
+    has one row with NULL and 0. Rows that are repeated exactly count once. A table of at most one row needs no column: its key is empty text.
 
     Two rows that agree in some columns rule out all keys within these. Candidates are the smallest sets that no known pair
     rules out. Each pass over the rows checks them and finds further pairs, until all candidates hold. A sample

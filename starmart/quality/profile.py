@@ -9,8 +9,9 @@ shuffle. Column lists come from the schema (metadata), never from the data.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,3 +117,8 @@ def filled_fields(sources: Mapping[str, DataFrame]) -> DataFrame:
     nulls = profile_nulls(sources)
     return nulls.where("non_null > 0").select(F.col("table_name").alias("source"), F.col("column_name").alias("field_name"),
                                               F.col("data_type").alias("field_type"), F.col("non_null").alias("filled"))
+
+
+def any_missing(df: DataFrame) -> Column:
+    """True when some column of the row is NULL."""
+    return reduce(Column.__or__, [F.col(f"`{c}`").isNull() for c in df.columns])

@@ -29,14 +29,13 @@ def test_lookups_by_every_column_skip_files(spark, scratch):
     states = ["CA"] * 9 + [f"S{i:02}" for i in range(20)]
     rows = [(i, rng.choice(states), f"P{int(rng.expovariate(0.1)):03}", rng.randint(1, 90)) for i in range(3000)]
     df = spark.createDataFrame(rows + rows[:9], "id int, state string, port string, day int")
-    write_clustered(df, f"{scratch}/rows", ["state", "port", "day"])
-    stored = spark.read.parquet(f"{scratch}/rows")
+    stored = write_clustered(df, f"{scratch}/rows", ["state", "port", "day"])
     sizes = [r["count"] for r in stored.groupBy("file").count().collect()]
     assert len(sizes) == 64 and max(sizes) - min(sizes) <= 1
-    assert stored.inputFiles().__len__() == 64
-    found = {r.column_name: r for r in files_per_lookup(spark, f"{scratch}/rows", ["state", "port", "day"]).collect()}
+    assert len(stored.inputFiles()) == 64
+    found = {r.column_name: r for r in files_per_lookup(stored, ["state", "port", "day"]).collect()}
     for column, place in (("state", 1), ("port", 2), ("day", 3)):
         assert found[column].lookups == len({r[place] for r in rows}) and found[column].mean_files <= 0.6 * 64
-    few = df.limit(5)
-    write_clustered(few, f"{scratch}/few", ["state", "port", "day"])
-    assert spark.read.parquet(f"{scratch}/few").select("file").distinct().count() == 5
+    assert write_clustered(df.limit(5), f"{scratch}/few", ["state", "port", "day"]).select("file").distinct().count() == 5
+    none = write_clustered(df.limit(0), f"{scratch}/none", ["state", "port", "day"])
+    assert [tuple(r)[1:] for r in files_per_lookup(none, ["day"]).collect()] == [(0, 0, None)]

@@ -2,13 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starmart.operators import aggregate, ids, joins, merge, ordering, relational
-
-
-def test_exclude_value_keep_or_drop_null(spark):
-    df = spark.createDataFrame([("D/S",), (None,), ("10292016",)], "d string")
-    assert relational.exclude_value(df, "d", "D/S", keep_null=True).count() == 2
-    assert relational.exclude_value(df, "d", "D/S", keep_null=False).count() == 1
+from starmart.operators import aggregate, ids, joins, merge, ordering
 
 
 def test_three_match_styles(spark):
