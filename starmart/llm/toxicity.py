@@ -65,11 +65,12 @@ def _fit(rows: list[list[int]], labels: np.ndarray, ratios: np.ndarray, steps: i
 
 
 def learn(docs: DataFrame, label_col: str = "toxic", text_col: str = "text", sample_col: str = "doc_id",
-          max_docs: int = 20_000, max_features: int = 5_000) -> dict:
+          max_docs: int = 20_000, max_features: int = 5_000, min_docs: int = 5) -> dict:
     """Fit the classifier on rows with a label (0 or 1) and a text.
 
-    If there are more than ``max_docs``, about that many are used. The ``max_features`` n-grams
-    that part the classes best are kept. Without labelled rows every text scores 0.5.
+    If there are more than ``max_docs``, about that many are used. Of the n-grams that at least
+    ``min_docs`` of them hold, the ``max_features`` that part the classes best are the features.
+    Without labelled rows every text scores 0.5.
     """
     labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     rows = bounded_sample(labelled, sample_col, max_docs).select(F.col(label_col).cast("long").alias("label"), F.col(text_col).alias("text"))
@@ -100,7 +101,7 @@ def learn(docs: DataFrame, label_col: str = "toxic", text_col: str = "text", sam
     ratio = F.log(share("toxic", n_toxic) / share("clean", n_clean))
     best = (rows.mapInArrow(count, "gram string, toxic long, clean long")
             .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where(F.col("toxic") + F.col("clean") >= 5)
+            .where(F.col("toxic") + F.col("clean") >= min_docs)
             .select("gram", ratio.alias("ratio"), (ratio * (share("toxic", n_toxic) - share("clean", n_clean))).alias("gain"))
             .orderBy(F.desc("gain"), "gram").limit(max_features).toArrow())
     names, ratios = best.column("gram").to_pylist(), best.column("ratio").to_numpy()

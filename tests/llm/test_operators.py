@@ -56,6 +56,19 @@ def test_benchmark_words_are_found(spark):
         assert sum(len(split(texts[row.doc_id][s.start:s.end])) for s in row.spans) == len(hit)
 
 
+def test_passages_of_long_texts_and_empty_tables(spark):
+    rng = random.Random(9)
+    items = [(i, " ".join(str(rng.randrange(5000)) for _ in range(60))) for i in range(40)]
+    words = [f"x{i % 999}" for i in range(200_000)]
+    words[70_000:70_012] = items[7][1].split()[33:45]
+    words[150_000:150_009] = items[8][1].split()[:9]  # one word short of a window
+    docs, benchmark = text_table(spark, [" ".join(words), "x"]), spark.createDataFrame(items, "item_id int, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontaminate.find_contamination(docs, benchmark).collect()}
+    assert got == {0: (200_000, 12, ["7"]), 1: (1, 0, [])}
+    assert decontaminate.find_contamination(docs.limit(0), benchmark).count() == 0
+    assert [r.n_hit for r in decontaminate.find_contamination(docs, benchmark.limit(0)).collect()] == [0, 0]
+
+
 def test_packing_is_exact_and_tight(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -134,6 +147,26 @@ def test_languages_and_undetermined_texts(spark):
     assert [r.score for r in unseen] == [0.5, 0.5]
 
 
+def test_language_entries_are_the_n_grams_of_each_word():
+    words = ["a", "été", "banana", "ßx", "banana"]
+    for length in range(language.LONGEST + 1):
+        own = [[word] if not length else [p[i:i + length] for p in [f" {word} " if length > 1 else word] for i in range(len(p) - length + 1)]
+               for word in words]
+        hashes, owner = language.entries(words, length)
+        assert owner.tolist() == [i for i, found in enumerate(own) for _ in found]
+        names = [gram for found in own for gram in found]
+        assert len({*zip(names, hashes.tolist())}) == len(set(names)) == len(set(hashes.tolist()))
+
+
+def test_languages_of_long_texts_and_empty_tables(spark):
+    rows = spark.createDataFrame([(1, "der Hund und die Katze", "de"), (2, "the dog and the cat", "en")], "doc_id long, text string, lang string")
+    model = language.learn(rows)
+    asked = text_table(spark, ["the dog " * 600_000, "und"])
+    assert [r.lang_pred for r in language.identify(asked, model).orderBy("doc_id").collect()] == ["en", "de"]
+    assert language.identify(asked.limit(0), model).count() == 0
+    assert {r.lang_pred for r in language.identify(asked, language.learn(rows.limit(0))).collect()} == {"und"}
+
+
 def test_toxic_words_in_new_texts(spark):
     rng = random.Random(7)
     plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
