@@ -2,16 +2,17 @@
 
 Line keys are counted batch by batch. Each batch is merge-anti-joined with the keys
 already known to be common, its remaining counts become a new sorted run, and runs
-of one level are merged into a run of the next once enough have gathered. A merge
-moves the keys that reached the threshold to the common ones. Hashes have 128 bits.
-All work is done by DataFrame operations.
+of one level are merged into a run of the next once enough have gathered. The keys that
+reach the threshold in a merge are common from then on. Runs are bucketed by key, so a
+merge or an anti-join never shuffles a stored run. Hashes have 128 bits. All work is done
+by DataFrame operations.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import work_dir
@@ -41,55 +42,71 @@ class LineRuns:
     """Document counts of line keys in sorted runs under a shared folder.
 
     ``fanout`` runs of a level are merged into one of the next level. A key found in
-    ``min_docs`` documents becomes common and is no longer counted.
+    ``min_docs`` documents becomes common and is no longer counted. Until ``close``, each run
+    is also a table of the session's current database, as bucketed files need one.
     """
 
-    def __init__(self, spark, min_docs: int, fanout: int = 2):
+    def __init__(self, spark: SparkSession, min_docs: int, fanout: int = 2):
         self.spark, self.min_docs, self.fanout = spark, min_docs, fanout
         self.root = work_dir(spark, "line-runs")
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
         self.common: list[str] = []
-        self._written = 0
+        self.tables: list[str] = []
 
     def _write(self, run: DataFrame) -> str:
-        self._written += 1
-        path = f"{self.root}/run-{self._written}"
-        run.repartition(*KEY).sortWithinPartitions(*KEY).write.parquet(path)
-        return path
+        name = f"{self.root.rsplit('/', 1)[1]}-{len(self.tables)}".replace("-", "_")
+        self.tables.append(name)
+        (run.write.bucketBy(self.buckets, *KEY).sortBy(*KEY)
+            .option("path", f"{self.root}/{name}").saveAsTable(name))
+        return name
+
+    def _read(self, runs: list[str]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(self.spark.table, runs))
+
+    def uncounted(self, keys: DataFrame) -> DataFrame:
+        """Counts of a batch without the common keys. The batch is counted before it is joined, so that a
+        key found in very many rows is shuffled as few."""
+        counts = keys.groupBy(*KEY).agg(F.count(F.lit(1)).alias("docs"))
+        if not self.common:
+            return counts
+        known = self._read(self.common).select(*KEY, F.lit(True).alias("known"))
+        return counts.join(known.hint("merge"), KEY, "left").where("known is null").drop("known")
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return reduce(DataFrame.unionByName, (self.spark.read.parquet(p) for p in paths))
+    def merged(self, runs: list[str]) -> DataFrame:
+        """The sums of several runs."""
+        return self._read(runs).groupBy(*KEY).agg(F.sum("docs").alias("docs"))
 
     def add(self, keys: DataFrame) -> None:
         """Count a batch: one row (high, low) for each document and distinct key in it."""
-        counts = keys.groupBy(*KEY).agg(F.count(F.lit(1)).alias("docs"))
-        if self.common:
-            counts = counts.join(self._read(self.common).hint("merge"), KEY, "left_anti")
-        self.levels[0].append(self._write(counts))
+        self.levels[0].append(self._write(self.uncounted(keys)))
         level = 0
         while len(self.levels[level]) >= self.fanout:
-            self._merge(level)
+            run = self._write(self.merged(self.levels[level]))
+            found = self.spark.table(run).where(F.col("docs") >= self.min_docs).select(*KEY)
+            if self.common:
+                found = found.unionByName(self._read(self.common))
+            self.common = [self._write(found.distinct())]
+            self.levels[level] = []
             level += 1
-
-    def _merge(self, level: int) -> None:
-        merged = self._write(self._read(self.levels[level]).groupBy(*KEY).agg(F.sum("docs").alias("docs")))
-        run = self.spark.read.parquet(merged)
-        self.common.append(self._write(run.where(F.col("docs") >= self.min_docs).select(*KEY)))
-        self.levels[level] = []
-        if level + 1 == len(self.levels):
-            self.levels.append([])
-        self.levels[level + 1].append(self._write(run.where(F.col("docs") < self.min_docs)))
+            if level == len(self.levels):
+                self.levels.append([])
+            self.levels[level].append(run)
 
     def common_keys(self) -> DataFrame:
         """Distinct keys (high, low) found in at least ``min_docs`` documents of all batches."""
-        rest = [path for level in self.levels for path in level]
-        counted = self._read(rest).groupBy(*KEY).agg(F.sum("docs").alias("docs"))
-        found = counted.where(F.col("docs") >= self.min_docs).select(*KEY)
-        return found.unionByName(self._read(self.common)).distinct() if self.common else found
+        runs = [run for level in self.levels for run in level]
+        self.merged(runs).where(F.col("docs") >= self.min_docs).select(*KEY).write.parquet(f"{self.root}/common")
+        return self.spark.read.parquet(f"{self.root}/common")
+
+    def close(self) -> None:
+        """Drop the tables of the runs. Their files stay in the work folder."""
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text",
-                      batches: int = 3, whole_col: str | None = None) -> DataFrame:
+                      batch_docs: int = 200_000_000, whole_col: str | None = None) -> DataFrame:
     """Drop from every document the lines whose key at least ``min_docs`` documents hold.
 
     Returns all columns of ``docs`` with the text replaced, plus ``n_lines`` (before
@@ -97,6 +114,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
     empty. Lines without anything but white space have no key and always stay. Every row
     counts as a document, so a repeated row counts again. An empty table gives an empty one.
     Columns named like an added one are replaced.
+    Lines are counted in batches of about ``batch_docs`` documents, at least four. A batch takes in
+    whole partitions of ``docs``.
     With ``whole_col``, a column of that name holds the text as it was before.
     """
     spark = docs.sparkSession
@@ -105,15 +124,18 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
         *[h.alias(name) for h, name in zip(hashes(line_key(line)), KEY, strict=True)],
         (F.length(line_key(line)) > 0).alias("counts")))
     staged_path = f"{work_dir(spark, 'lines')}/keys"
-    docs.select(identity[0].alias("row_high"), identity[1].alias("row_low"), keys.alias("keys")).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    batches = max(4, -(-docs.count() // batch_docs))
+    docs.select(F.pmod(F.spark_partition_id(), F.lit(batches)).alias("batch"), identity[0].alias("row_high"), identity[1].alias("row_low"), keys.alias("keys")).write.partitionBy("batch").parquet(staged_path)
+    staged = spark.read.schema("batch int, row_high long, row_low long, keys array<struct<high: long, low: long, counts: boolean>>").parquet(staged_path)
 
     runs = LineRuns(spark, min_docs)
-    for batch in range(batches):
-        part = staged.where(F.pmod("row_high", F.lit(batches)) == batch)
-        runs.add(part.select(F.explode(F.array_distinct("keys")).alias("key")).where("key.counts").select("key.high", "key.low"))
-
-    common = runs.common_keys().withColumn("common", F.lit(True))
+    try:
+        for batch in range(batches):
+            part = staged.where(F.col("batch") == batch)
+            runs.add(part.select(F.explode(F.array_distinct("keys")).alias("key")).where("key.counts").select("key.high", "key.low"))
+        common = runs.common_keys().withColumn("common", F.lit(True))
+    finally:
+        runs.close()
     placed = staged.select("row_high", "row_low", F.posexplode("keys").alias("at", "key")).select(
         "row_high", "row_low", "at", "key.high", "key.low")
     marks = (placed.join(common, KEY, "left")

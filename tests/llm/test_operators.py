@@ -36,6 +36,27 @@ def test_common_lines_go_everywhere(spark):
     assert clash.asDict() == {"doc_id": 0, "text": "a\nb", "n_lines": 2, "n_dropped": 0}
 
 
+def test_runs_gather_in_levels_and_merge_without_a_shuffle(spark):
+    rng = random.Random(8)
+    batches = [[rng.choice([rng.randrange(5), rng.randrange(400)]) for _ in range(120)] for _ in range(11)]
+    runs = lines.LineRuns(spark, min_docs=12)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    keys = lambda batch: spark.createDataFrame([(key, -key) for key in batch], "high long, low long")
+    try:
+        for batch in batches:
+            runs.add(keys(batch))
+        assert [len(level) for level in runs.levels] == [1, 1, 0, 1]  # eleven batches: 1 + 2 + 8
+        stored = [run for level in runs.levels for run in level]
+        assert "Exchange" not in plan(runs.merged(stored))
+        assert plan(runs.uncounted(keys([1]))).count("Exchange") == 1  # only the new batch
+        found = Counter(key for batch in batches for key in batch)
+        got = [tuple(row) for row in runs.common_keys().collect()]
+        assert sorted(got) == sorted((key, -key) for key, n in found.items() if n >= 12)
+    finally:
+        runs.close()
+    assert not [t for t in spark.catalog.listTables() if t.name in runs.tables]
+
+
 def test_benchmark_words_are_found(spark):
     rng = random.Random(2)
     words = ["a", "b", "É", "c3", "the"]
