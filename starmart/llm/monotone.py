@@ -80,26 +80,40 @@ class Monotone:
             free >>= skip
         return (word << 6) + at
 
+    def _bucket(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the first number in each of the given buckets, and how many it has."""
+        at = np.where(number > 0, self._zero(np.maximum(number - 1, 0)) + 1, 0)
+        word, shift = at >> 6, at & 63
+        ahead = _shifted(self.high[word], shift, left=False)
+        size = np.bitwise_count(ahead & ~(ahead + np.uint64(1))).astype(np.int64)  # the ones up to the next zero
+        over = np.flatnonzero(size == 64 - shift)  # they may go on in the next word
+        size[over] = self._zero(number[over]) - at[over]
+        return at - number, size
+
     def find(self, wanted: np.ndarray) -> np.ndarray:
-        """Index of each wanted number, or -1: the successor search in its bucket ends on another one."""
-        wanted, back = np.unique(wanted, return_inverse=True)  # ascending searches stay near each other in memory
+        """Index of each wanted number, or -1."""
+        wanted, back = np.unique(wanted, return_inverse=True)
+        return self.find_ascending(wanted)[back]
+
+    def find_ascending(self, wanted: np.ndarray) -> np.ndarray:
+        """``find`` for numbers in ascending order, whose searches stay near each other in memory.
+        The successor search in a number's bucket ends on another one if the number is not held."""
         out = np.full(len(wanted), -1, dtype=np.int64)
-        inside = np.flatnonzero((wanted >> self.width < self.buckets) & (wanted >= 0))
-        bucket = wanted[inside] >> self.width
-        if len(inside):
-            end = self._zero(bucket) - bucket
-            before = np.maximum(bucket - 1, 0)
-            first = np.where(bucket > 0, self._zero(before) - before, 0)
-            low = wanted[inside] & ((1 << self.width) - 1)
-            last = end.copy()
-            active = np.flatnonzero(first < last)
-            while len(active):
-                middle = (first[active] + last[active]) // 2
-                less = self._low(middle) < low[active]
-                first[active] = np.where(less, middle + 1, first[active])
-                last[active] = np.where(less, last[active], middle)
-                active = active[first[active] < last[active]]
-            held = np.flatnonzero(first < end)
-            held = held[self._low(first[held]) == low[held]]
-            out[inside[held]] = first[held]
-        return out[back]
+        begin, stop = np.searchsorted(wanted, [0, self.buckets << self.width])
+        wanted = wanted[begin:stop]
+        if not len(wanted):
+            return out
+        bucket, low = wanted >> self.width, wanted & ((1 << self.width) - 1)
+        first, size = self._bucket(bucket)
+        own = np.flatnonzero(size)
+        first, size, low = first[own], size[own], low[own]
+        active = np.flatnonzero(size > 1)
+        while len(active):  # keep the half that begins with the last number not above the wanted one
+            half = size[active] >> 1
+            upper = self._low(first[active] + half) <= low[active]
+            first[active] += half * upper
+            size[active] = np.where(upper, size[active] - half, half)
+            active = active[size[active] > 1]
+        held = self._low(first) == low
+        out[begin + own[held]] = first[held]
+        return out

@@ -26,7 +26,8 @@ from starmart.session import work_dir
 
 END = 0x5BD1E9955BD1E995  # stands for the token that ends every text and precedes its first word
 SMOOTHING, DISCOUNT = 0.1, 0.5
-SLICE = 1 << 21  # bytes of text whose words are looked up at once
+SLICE = 1 << 21  # bytes of text that are split into words at once
+GROUP = 1 << 19  # tokens looked up at once: each shard of the model is visited once for all of them
 
 
 def steps(total: int) -> np.ndarray:
@@ -38,11 +39,24 @@ def steps(total: int) -> np.ndarray:
 
 
 def tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of a text column: distinct token hashes, each token's place among them, and token
-    counts per text. Every text ends with the end token."""
+    """Groups of whole texts of a column: distinct token hashes, each token's place among them, and
+    token counts per text. Every text ends with the end token."""
+    streams: list[np.ndarray] = []
+    lengths: list[np.ndarray] = []
+
+    def group() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = *np.unique(np.concatenate(streams), return_inverse=True), np.concatenate(lengths)
+        streams.clear()
+        lengths.clear()
+        return found
+
     for hashes, counts in word_hashes(column, SLICE):
-        stream = np.insert((hashes >> np.uint64(1)).astype(np.int64), np.cumsum(counts), END)
-        yield *np.unique(stream, return_inverse=True), counts + 1
+        streams.append(np.insert((hashes >> np.uint64(1)).astype(np.int64), np.cumsum(counts), END))
+        lengths.append(counts + 1)
+        if sum(map(len, streams)) >= GROUP:
+            yield group()
+    if streams:
+        yield group()
 
 
 class Mapped:
@@ -72,23 +86,30 @@ class Level(Mapped):
 
     def find(self, contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per pair the entry (or -1), its probability (or 0) and the share left to the shorter context."""
-        entry, share, rest = np.full(len(contexts), -1), np.zeros(len(contexts)), np.ones(len(contexts))
         known = np.flatnonzero(contexts >= 0)
-        # A word that was never seen falls to the shard in which its context begins.
-        shard = np.searchsorted(self.bounds, contexts[known] * self.n_words + np.maximum(following[known], 0), side="right")
-        for number in np.unique(shard):
-            own = known[shard == number]
+        # A word that was never seen is looked up as word 0, for the share its context leaves over.
+        keys, back = np.unique(contexts[known] * self.n_words + np.maximum(following[known], 0), return_inverse=True)
+        at, shares, left = np.full(len(keys), -1), np.zeros(len(keys)), np.ones(len(keys))
+        # Ascending keys lie shard by shard, and context by context within one.
+        cuts = np.concatenate([[0], np.searchsorted(keys, self.bounds), [len(keys)]])
+        for number in np.flatnonzero(np.diff(cuts)):
+            start, stop = cuts[number], cuts[number + 1]
             heads, successors, arrays = self.shards[number]
-            place = heads.find(contexts[own])
-            own, place = own[place >= 0], place[place >= 0]
-            rest[own] = arrays["rest"][place]
-            seen = following[own] >= 0
-            own, place = own[seen], place[seen]
-            at = successors.find(place * self.n_words + following[own])
-            own, at = own[at >= 0], at[at >= 0]
-            entry[own], share[own] = at + self.starts[number], self.steps[arrays["share"][at]]
-        for context, left in self.split.items():
-            rest[contexts == context] = left
+            distinct, first, sizes = _contexts(keys[start:stop], self.n_words)
+            place = heads.find_ascending(distinct)
+            held = place >= 0
+            own = start + np.flatnonzero(np.repeat(held, sizes))
+            place, distinct, sizes = place[held], distinct[held], sizes[held]
+            left[own] = np.repeat(arrays["rest"][place], sizes)
+            found = successors.find_ascending(keys[own] + np.repeat((place - distinct) * self.n_words, sizes))
+            own, found = own[found >= 0], found[found >= 0]
+            at[own], shares[own] = found + self.starts[number], self.steps[arrays["share"][found]]
+        entry, share, rest = np.full(len(contexts), -1), np.zeros(len(contexts)), np.ones(len(contexts))
+        entry[known], share[known], rest[known] = at[back], shares[back], left[back]
+        unseen = following < 0
+        entry[unseen], share[unseen] = -1, 0
+        for context, over in self.split.items():
+            rest[contexts == context] = over
         return entry, share, rest
 
 

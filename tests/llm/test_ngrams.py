@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,22 @@ def test_no_training_text(spark):
     row = ngrams.score(spark.createDataFrame([(1, "a b")], "id int, text string"), model).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert ngrams.score(none, model).count() == 0
+
+
+def test_texts_of_several_slices_are_looked_up_together(monkeypatch):
+    monkeypatch.setattr(ngrams, "SLICE", 8)
+    column = pa.array(["a b a", None, "b c d e", "a"])
+    (hashes, places, lengths), = ngrams.tokens(column)
+    assert lengths.tolist() == [4, 1, 5, 2]
+    assert len(hashes) == 6  # five words and the end
+    monkeypatch.setattr(ngrams, "GROUP", 5)
+    groups = list(ngrams.tokens(column))
+    assert len(groups) > 1
+    assert (np.concatenate([h[p] for h, p, _ in groups]) == hashes[places]).all()
+
+
+def test_search_within_buckets_longer_than_a_word():
+    values = np.concatenate([np.arange(0, 3_000, 3), [2**50]])  # all but the last share one bucket
+    sequence = Monotone(Monotone.encode(values))
+    assert sequence.find(np.arange(3_000)).tolist() == [i // 3 if i % 3 == 0 else -1 for i in range(3_000)]
+    assert sequence.find(np.array([2**50, 2**50 + 1, -1])).tolist() == [1_000, -1, -1]
