@@ -9,6 +9,7 @@ from starmart.functions.text import is_nonempty, user_id
 from starmart.functions.time import from_epoch_ms
 from starmart.operators.aggregate import count_changes
 from starmart.operators.asof import join_as_of
+from starmart.operators.ids import dense_ids
 from starmart.operators.ordering import preview, top_k
 from starmart.plans.music.inputs import PLAY_PAGE, plays, user_plays
 
@@ -181,9 +182,15 @@ def songs_played_together(log: DataFrame, most: int = 10) -> DataFrame:
 
     Songs are distinct (song, artist) pairs, and a session is a (userId, sessionId) pair in which repeats of a
     song count once. Ties go to the first song and then artist in code-point order. Songs without a companion are absent."""
-    heard = plays(log).where("song IS NOT NULL AND artist IS NOT NULL").select("userId", "sessionId", F.struct("song", "artist").alias("one")).distinct()
-    pairs = heard.join(heard.withColumnRenamed("one", "other"), ["userId", "sessionId"]).where("one <> other")
+    heard = plays(log).where("song IS NOT NULL AND artist IS NOT NULL").select("userId", "sessionId", "song", "artist").distinct()
+    # Pairs are many times the plays, so they carry numbers, which also rank like the songs, and are counted one way round.
+    songs = dense_ids(heard.select("song", "artist").distinct(), "one", [F.col("song"), F.col("artist")])
+    heard = heard.join(songs, ["song", "artist"]).select("userId", "sessionId", "one")
+    pairs = heard.join(heard.withColumnRenamed("one", "other"), ["userId", "sessionId"]).where("one < other")
     shared = pairs.groupBy("one", "other").agg(F.count(F.lit(1)).alias("sessions"))
+    both = shared.select(F.explode(F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))).alias("pair"),
+                         "sessions").select("pair.*", "sessions")
     rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("sessions"), "other"))
-    return shared.withColumn("rank", rank).where(F.col("rank") <= most).select(
-        "one.song", "one.artist", "rank", F.col("other.song").alias("other_song"), F.col("other.artist").alias("other_artist"), "sessions")
+    kept = both.withColumn("rank", rank).where(F.col("rank") <= most)
+    others = songs.select(F.col("one").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
+    return kept.join(songs, "one").join(others, "other").select("song", "artist", "rank", "other_song", "other_artist", "sessions")

@@ -120,3 +120,16 @@ def test_lookup_reads_one_bucket(spark):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of" in text
     assert df.count() == 1
+
+
+def test_pairs_of_songs_are_shuffled_without_their_texts(spark):
+    # Made-up plays: two sessions share the songs A and B.
+    rows = [("NextSong", u, 1, song, artist) for u, song, artist in
+            [("1", "A", "x"), ("1", "B", "x"), ("1", "B", "x"), ("1", "a", "y"), ("2", "B", "x"), ("2", "A", "x"), ("3", "C", "z")]]
+    found = reports.songs_played_together(spark.createDataFrame(rows, "page string, userId string, sessionId long, song string, artist string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("A", "x", 1, "B", "x", 2), ("A", "x", 2, "a", "y", 1), ("B", "x", 1, "A", "x", 2), ("B", "x", 2, "a", "y", 1),
+        ("a", "y", 1, "A", "x", 1), ("a", "y", 2, "B", "x", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [one#" in plan
+    assert "struct(song" not in plan
