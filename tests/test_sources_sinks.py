@@ -135,3 +135,17 @@ def test_run_slice_reads_only_the_run_dates_file(spark, scratch):
                                 dt.date(2018, 11, 15), schema, "log_file")
     assert sorted((r.ts, r.log_file) for r in df.collect()) == [
         (1, "log_data/2018/11/2018-11-15-events.json"), (2, "log_data/2018/11/2018-11-15-events.json")]
+
+
+def test_many_folders_hold_one_file_each_and_read_back(spark, scratch):
+    rows = [("AR1", 0, "a", 1.5), ("AR1", 0, "b", None), ("A/R:2%", 1999, None, 2.0), ("", None, "c", 3.0), ("é {x}", 7, "d", 4.0)]
+    df = spark.createDataFrame(rows, "artist string, year int, title string, length double")
+    spark.createDataFrame([("old", 1, "x", 0.0)], df.schema).write.partitionBy("year", "artist").parquet(f"{scratch}/t")
+    sinks.write_partitioned(df, f"{scratch}/t", ["year", "artist"], cluster=True)
+    back = spark.read.schema(df.schema).parquet(f"{scratch}/t").select(df.columns)
+    # Empty text in a folder's name stands for NULL.
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(repr((a or None, *rest)) for a, *rest in rows)
+    found = [names for folder, folders, names in os.walk(f"{scratch}/t") if not folders]
+    assert [len(names) for names in found] == [1, 1, 1, 1]  # no checksum files either
+    sinks.write_partitioned(df, f"{scratch}/t", ["year", "artist"], mode="append", cluster=True)
+    assert spark.read.schema(df.schema).parquet(f"{scratch}/t").count() == 2 * len(rows)
