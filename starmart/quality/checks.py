@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import row_digest
 from starmart.operators.ordering import union_all
 from starmart.spec import TableSpec
 
@@ -115,9 +116,10 @@ def reconcile(source: DataFrame, model: DataFrame, keys: Sequence[str], measure:
 def check_duplicates(df: DataFrame, name: str) -> DataFrame:
     """Row count against exact distinct row count (NULLs equal to NULLs).
 
-    One grouping over all columns; copies collapse in each map task before the exchange.
+    One grouping over digests of the rows, whose size does not depend on the rows' width; copies collapse in each
+    map task before the exchange.
     """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = df.select(*row_digest(df.columns)).groupBy("_digest1", "_digest2").agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(name).alias("table_name"), "row_count", "distinct_rows",
         (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))

@@ -79,3 +79,11 @@ def test_duplicates_exact_for_copies_and_near_copies(spark):
     assert tuple(checks.check_duplicates(df, "t").first()) == ("t", 55, expected_distinct, 55 - expected_distinct)
     empty = spark.createDataFrame([], "a int")
     assert tuple(checks.check_duplicates(empty, "e").first()) == ("e", 0, 0, 0)
+
+
+def test_duplicates_are_grouped_by_digests_and_not_by_whole_rows(spark):
+    df = spark.createDataFrame([("a", None, 1.0), (None, "a", 1.0), ("a", None, 1.0), ("ab", "c", 1.0), ("a", "bc", 1.0)], "wide string, b string, c double")
+    report = checks.check_duplicates(df, "t")
+    assert tuple(report.first()) == ("t", 5, 4, 1)
+    shuffles = [line for line in report._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("wide" in line for line in shuffles)
