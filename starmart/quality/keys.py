@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.ordering import union_all
 from starmart.session import work_dir
 
-# Candidates that are checked in one pass over the rows.
-TOGETHER = 64
+# Candidates that are checked in one pass over the rows, and pairs of rows that are compared for each that fails.
+TOGETHER, PAIRS = 64, 10_000
 
 
 def minimal_keys(agreeing: Iterable[int], columns: int) -> set[int]:
@@ -28,12 +28,22 @@ def minimal_keys(agreeing: Iterable[int], columns: int) -> set[int]:
 
 
 def _agreements(rows: DataFrame, candidates: list[int], columns: int) -> set[int]:
-    """Column sets in which two rows agree that also agree in a candidate; none for candidates that are keys."""
+    """Column sets in which two rows agree that also agree in a candidate; none for candidates that are keys.
+
+    The grouping carries only row numbers. Cells are looked up for some pairs of each candidate that fails, which is
+    enough to rule it out."""
     cells = [F.col("cells")[c] for c in range(columns)]
-    asked = F.explode(F.array(*[F.xxhash64(F.lit(key), *[cells[c] for c in range(columns) if key >> c & 1]) for key in candidates]))
-    ends = rows.select(asked.alias("key"), F.struct("row", "cells").alias("one")).groupBy("key").agg(F.min("one").alias("a"), F.max("one").alias("b"))
-    agree = sum((F.when(F.col("a.cells")[c] == F.col("b.cells")[c], F.lit(1 << c)).otherwise(0) for c in range(columns)), F.lit(0))
-    return {row[0] for row in ends.where("a.row <> b.row").select(agree.cast("long")).distinct().collect()}
+    asked = F.posexplode(F.array(*[F.xxhash64(F.lit(key), *[cells[c] for c in range(columns) if key >> c & 1]) for key in candidates]))
+    ends = rows.select("row", asked.alias("candidate", "key")).groupBy("candidate", "key").agg(F.min("row").alias("a"), F.max("row").alias("b"))
+    some = F.row_number().over(Window.partitionBy("candidate").orderBy("a", "b"))
+    pairs = ends.where("a <> b").withColumn("nth", some).where(F.col("nth") <= PAIRS).select("a", "b").distinct().persist()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    found = rows.join(F.broadcast(wanted), "row").groupBy("row").agg(F.min("cells").alias("cells"))
+    both = pairs.join(found.select(F.col("row").alias("a"), F.col("cells").alias("x")), "a").join(found.select(F.col("row").alias("b"), F.col("cells").alias("y")), "b")
+    agree = sum((F.when(F.col("x")[c] == F.col("y")[c], F.lit(1 << c)).otherwise(0) for c in range(columns)), F.lit(0))
+    masks = {row[0] for row in both.select(agree.cast("long")).distinct().collect()}
+    pairs.unpersist()
+    return masks
 
 
 def candidate_keys(df: DataFrame, table_name: str, sample_rows: int = 20_000) -> DataFrame:
@@ -52,8 +62,8 @@ def candidate_keys(df: DataFrame, table_name: str, sample_rows: int = 20_000) ->
     path = f"{work_dir(spark, 'keys')}/rows"
     value = lambda c: F.col(f"`{c}`") + F.lit(0.0) if isinstance(df.schema[c].dataType, T.DoubleType) else F.col(f"`{c}`")
     cells = F.array(*[F.xxhash64(value(c)) for c in complete]).cast("array<long>")
-    df.distinct().select(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"`{c}`").isNull() for c in df.columns]).alias("row"),
-                         cells.alias("cells")).write.parquet(path)
+    df.select(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"`{c}`").isNull() for c in df.columns]).alias("row"),
+              cells.alias("cells")).write.parquet(path)
     rows = spark.read.parquet(path)
     share = min(1.0, sample_rows / max(1, filled[0]))
     agreeing: set[int] = set()

@@ -40,3 +40,11 @@ def test_shared_values_by_number_and_exact_text(spark):
     right = spark.createDataFrame([(1.0, "x"), (2.0, "x"), (3.5, "1"), (-0.0, "X")], "d double, u string")
     got = sorted(tuple(r) for r in joinable_columns({"l": left, "r": right}).collect())
     assert got == [("l", "n", "r", "d", 2, 2, True), ("l", "t", "r", "u", 3, 2, False), ("r", "d", "l", "n", 4, 2, False), ("r", "u", "l", "t", 3, 2, False)]
+
+
+def test_keys_are_exact_when_few_agreeing_pairs_are_compared(spark, monkeypatch):
+    monkeypatch.setattr("starmart.quality.keys.PAIRS", 1)
+    names = ["a", "b", "c", "d"]
+    rows = [(i % 2, i // 2 % 3, i // 6 % 4, i % 5) for i in range(24)]
+    df = spark.createDataFrame(rows + rows[:5], "a int, b int, c int, d int")
+    assert sorted((r.key_columns, r.column_count) for r in candidate_keys(df, "t").collect()) == expected_keys(rows, names)
