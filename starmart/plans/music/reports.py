@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import row_digest
 from starmart.functions.text import is_nonempty, user_id
 from starmart.functions.time import from_epoch_ms
 from starmart.operators.aggregate import count_changes
@@ -167,7 +168,10 @@ def song_feedback(log: DataFrame) -> DataFrame:
     Feedback names no song in the log. It goes to the latest play of its user and session that began at or
     before it; of plays at the same moment, to the one with the largest item, song and artist. Feedback without
     such a play is left out."""
-    events = log.drop("log_file").distinct().select("userId", "sessionId", F.timestamp_millis("ts").alias("at"), "page", "itemInSession", "song", "artist")
+    used = ["userId", "sessionId", "ts", "page", "itemInSession", "song", "artist"]
+    others = row_digest([c for c in log.columns if c not in (*used, "log_file")])
+    events = log.where(F.col("page").isin(PLAY_PAGE, *FEEDBACK.values())).select(*used, *others).distinct() \
+        .select("userId", "sessionId", F.timestamp_millis("ts").alias("at"), "page", "itemInSession", "song", "artist")
     heard = plays(events).select("userId", "sessionId", "at", "itemInSession", "song", "artist")
     given = events.where(F.col("page").isin(*FEEDBACK.values())).select("userId", "sessionId", "at", "page")
     order = F.struct("itemInSession", "song", "artist")

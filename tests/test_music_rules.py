@@ -133,3 +133,12 @@ def test_pairs_of_songs_are_shuffled_without_their_texts(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [one#" in plan
     assert "struct(song" not in plan
+
+
+def test_feedback_compares_log_rows_without_moving_unused_columns(spark):
+    play = dict(song="Tune", artist="Band", ts=1000)
+    rows = [log_row(**play), log_row(**play), log_row(**play, userAgent="other"), log_row(**play, location=None), log_row(ts=2000, page="Thumbs Up")]
+    report = reports.song_feedback(log_frame(spark, rows))
+    assert [tuple(r) for r in report.collect()] == [("Tune", "Band", 3, 1, 0, 0)]
+    shuffles = [line for line in report._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("userAgent" in line for line in shuffles)
