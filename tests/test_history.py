@@ -107,3 +107,16 @@ def test_arrivals_delivered_again_count_once(spark, scratch):
         return sorted(map(tuple, states_jobs.read_arrivals_dashboard(spark, path).collect()))
 
     assert load("once", days) == load("parts", days[:100], days[50:], days[:7], [None, "not a day"])
+
+
+def test_counts_of_a_delivery_are_one_file(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1b")  # as many tasks as for a large table
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    try:
+        days = [r[0] for r in spark.read.parquet(f"{data_root('odd')}/arrivals.parquet").select("dtadfile").distinct().limit(5).collect()]
+        path = states_jobs.refresh_arrivals_dashboard(spark, data_root("odd"), scratch, days)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    folders = list(Path(path).glob("delivery=*"))
+    assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
