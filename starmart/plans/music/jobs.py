@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,7 +165,7 @@ def run_keyed_tables(spark: SparkSession, input_root: str, output_root: str, fmt
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     log = read_log(spark, input_root, fmt)
     root = output_root.rstrip("/")
-    extract = keyed.event_extract(log)
+    extract = keyed.event_extract(log).persist(StorageLevel.DISK_ONLY)  # read and parsed once for the file and all tables
     write_csv(extract, f"{root}/event_datafile", header=True)
     counts = None
     for name, (part, clus, values) in keyed.TABLES.items():
@@ -175,6 +176,7 @@ def run_keyed_tables(spark: SparkSession, input_root: str, output_root: str, fmt
         stored = spark.table(table_name)
         c = stored.groupBy().count().selectExpr(f"'{name}' as table_name", "count as row_count")
         counts = c if counts is None else counts.unionByName(c)
+    extract.unpersist()
     return counts
 
 

@@ -138,3 +138,20 @@ def test_states_jobs_read_source_files_like_tables(spark, scratch):
         b = runner(spark, files_root, f"{scratch}/{runner.__name__}/b", fmt="files")
         for name in ("dim_airports", "dim_cities", "dim_temperature", "fact_immigration"):
             assert rows(spark, a[name]) == rows(spark, b[name]), name
+
+
+def test_keyed_job_parses_its_input_once(spark, scratch, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def read(session, root, fmt):
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+        log = log_frame(session, [log_row(artist="Band", song="Tune", length=1.0, itemInSession=i) for i in range(5)])
+        return log.mapInArrow(count, log.schema)
+
+    monkeypatch.setattr(jobs, "read_log", read)
+    counts = {r.table_name: r.row_count for r in jobs.run_keyed_tables(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert counts == {"session_item": 5, "user_session": 5, "song_listener": 1}
+    assert parsed.value == 5
