@@ -149,3 +149,13 @@ def test_many_folders_hold_one_file_each_and_read_back(spark, scratch):
     assert [len(names) for names in found] == [1, 1, 1, 1]  # no checksum files either
     sinks.write_partitioned(df, f"{scratch}/t", ["year", "artist"], mode="append", cluster=True)
     assert spark.read.schema(df.schema).parquet(f"{scratch}/t").count() == 2 * len(rows)
+
+
+def test_fields_of_a_json_record_are_read_in_one_pass(spark, scratch):
+    write_lines(f"{scratch}/events/a.json", [{"userId": "39", "ts": 5, "at": {"x": 1.5}}, {"ts": None, "at": [1]}])
+    target = T.StructType([T.StructField("userid", T.IntegerType()), T.StructField("ts", T.LongType()), T.StructField("at", T.StringType())])
+    got = sources.read_json_mapped(spark, f"{scratch}/events", target, json_paths=["$.userId", "$.ts", "$.at"], extra=[F.lit(7).alias("n")])
+    assert {tuple(r) for r in got.collect()} == {(7, 39, 5, '{"x":1.5}'), (7, None, None, "[1]")}
+    assert "get_json_object" not in got._jdf.queryExecution().toString()
+    nested = T.StructType([T.StructField("x", T.DoubleType())])
+    assert {r.x for r in sources.read_json_mapped(spark, f"{scratch}/events", nested, json_paths=["$.at.x"]).collect()} == {1.5, None}
