@@ -1,5 +1,6 @@
 """Incremental jobs: resumed runs equal the batch result; replays and late files change nothing."""
 
+import gzip
 import json
 import os
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.music import activity
 from starmart.plans.music.staging import stage_songs
+from starmart.streaming.events import run_unique_events
 from starmart.streaming.late_songs import ResolvedSongplays, run_resolved_songplays
 from starmart.streaming.sessions import current_sessions, run_incremental_sessions, session_parts, sessions_from_parts
 from starmart.streaming.songplays import run_incremental_songplays
@@ -116,3 +118,27 @@ def test_plays_find_songs_that_come_later(spark, scratch):
         staged.select(F.lit(None).cast(events.schema).alias("event"), F.struct("*").alias("song"))).checkpoint()
     table.apply(again, last)
     result(DAY1 + DAY2 + DAY2[:1] + LATE, 3)
+
+
+def _compress(path):
+    with open(path, "rb") as plain, gzip.open(f"{path}.gz", "wb") as packed:
+        packed.write(plain.read())
+    os.remove(path)
+
+
+def test_songplays_come_from_compressed_files_too(spark, scratch):
+    songs = song_frame(spark, [song_row()])
+    deliver(f"{scratch}/logs", "1.json", DAY1)
+    deliver(f"{scratch}/logs", "2.json", DAY2)
+    _compress(f"{scratch}/logs/1.json")
+    run_incremental_songplays(spark, f"{scratch}/logs", stage_songs(songs), f"{scratch}/out", f"{scratch}/ckpt")
+    batch = activity.warehouse_fact_from_raw(log_frame(spark, DAY1 + DAY2), songs)
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/out").collect())) == sorted(map(str, batch.collect()))
+
+
+def test_events_repeated_in_a_compressed_file_count_once(spark, scratch):
+    deliver(f"{scratch}/logs", "1.json", DAY1)
+    deliver(f"{scratch}/logs", "2.json", DAY1 + DAY2)
+    _compress(f"{scratch}/logs/2.json")
+    run_unique_events(spark, f"{scratch}/logs", f"{scratch}/out", f"{scratch}/ckpt")
+    assert spark.read.parquet(f"{scratch}/out").count() == len(set(DAY1 + DAY2))
