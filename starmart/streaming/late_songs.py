@@ -23,6 +23,9 @@ from starmart.streaming.logs import read_log_stream, read_song_stream
 PLAY = ("play_batch", "play")
 FACT = WAREHOUSE["songplays"].schema
 PLAY_ID = [T.StructField(name, T.LongType()) for name in PLAY]
+# The event columns that songplays are made of, and those that find the song, which plays without one need no more.
+SONG_KEYS = ("song", "artist", "length")
+USED = [f for f in STAGING_EVENTS.fields if f.name in (*SONG_KEYS, "page", "sessionid", "ts", "userid", "level", "location", "useragent")]
 
 
 class ResolvedSongplays:
@@ -30,7 +33,7 @@ class ResolvedSongplays:
 
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
-        self.plays = BatchTable(spark, f"{root}/plays", T.StructType([*PLAY_ID, *STAGING_EVENTS.fields]))
+        self.plays = BatchTable(spark, f"{root}/plays", T.StructType([*PLAY_ID, *USED]))
         self.songs = BatchTable(spark, f"{root}/songs", STAGING_SONGS)
         self.matched = BatchTable(spark, f"{root}/matched", T.StructType([*PLAY_ID, *FACT.fields]))
         self.open = VersionedTable(spark, f"{root}/unmatched")
@@ -43,7 +46,9 @@ class ResolvedSongplays:
         fresh = songplays_warehouse(new_plays, self.songs.read(number + 1), keep=PLAY)
         late = songplays_warehouse(self.plays.read(number), new_songs, keep=PLAY).where("songid IS NOT NULL")
         self.matched.write(fresh.where("songid IS NOT NULL").unionByName(late), number)
-        unmatched = new_plays if number == 0 else new_plays.unionByName(self.open.read(number - 1))
+        unmatched = new_plays.drop(*SONG_KEYS)
+        if number > 0:
+            unmatched = unmatched.unionByName(self.open.read(number - 1).select(*unmatched.columns))
         found = self.matched.read(number + 1).where(F.col("batch") == number).select(*PLAY).distinct()
         self.open.commit(unmatched.join(found, list(PLAY), "left_anti"), number)
 
@@ -52,8 +57,9 @@ class ResolvedSongplays:
         version = self.open.latest_version()
         if version is None:
             return self.matched.read().select(*FACT.names)
-        no_songs = self.songs.read(-1)
-        return self.matched.read(version + 1).select(*FACT.names).unionByName(songplays_warehouse(self.open.read(version), no_songs))
+        no_songs, keys = self.songs.read(-1), {f.name: F.lit(None).cast(f.dataType) for f in USED if f.name in SONG_KEYS}
+        unmatched = songplays_warehouse(self.open.read(version).withColumns(keys), no_songs)
+        return self.matched.read(version + 1).select(*FACT.names).unionByName(unmatched)
 
 
 def run_resolved_songplays(spark: SparkSession, log_dir: str, song_dir: str, output: str, checkpoint: str,
