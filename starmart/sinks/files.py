@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,10 +86,10 @@ def replace_partitions(df: DataFrame, path: str, by: str, values: Sequence) -> N
     """Replace the partitions of ``values`` in a table partitioned by column ``by``, and leave the others.
 
     A value without rows in ``df`` gets an empty partition, so nothing of an earlier load stays."""
-    df = df.persist()
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
-    filled = {str(row[0]) for row in df.select(by).distinct().collect()}
-    df.unpersist()
+    written = Observation()  # notes the values while their rows are written, so ``df`` is neither read twice nor kept
+    df.observe(written, F.collect_set(F.struct(by)).alias("values")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    filled = {str(row[0]) for row in written.get["values"]}
     columns = T.StructType([f for f in df.schema.fields if f.name != by])
     for value in sorted({str(v) for v in values} - filled):
         df.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{by}={escape_folder(value)}")

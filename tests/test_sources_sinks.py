@@ -159,3 +159,24 @@ def test_fields_of_a_json_record_are_read_in_one_pass(spark, scratch):
     assert "get_json_object" not in got._jdf.queryExecution().toString()
     nested = T.StructType([T.StructField("x", T.DoubleType())])
     assert {r.x for r in sources.read_json_mapped(spark, f"{scratch}/events", nested, json_paths=["$.at.x"]).collect()} == {1.5, None}
+
+
+def test_replacing_partitions_runs_one_job_and_empties_values_without_rows(spark, scratch):
+    path = f"{scratch}/by_day"
+
+    def replace(rows, values):
+        group = f"replace {rows}"
+        spark.sparkContext.setJobGroup(group, group)
+        sinks.replace_partitions(spark.createDataFrame(rows, "n int, day string"), path, "day", values)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    def stored():
+        return {(r.n, r.day) for r in spark.read.schema("n int, day string").parquet(path).collect()}
+
+    assert replace([(1, "a"), (2, "b/c"), (2, "b/c"), (3, None)], ["a", "b/c", None]) == 1
+    assert stored() == {(1, "a"), (2, "b/c"), (3, None)}
+    replace([(4, "a")], ["a", "b/c"])
+    assert stored() == {(4, "a"), (3, None)}
+    replace([], ["a"])
+    assert stored() == {(3, None)}
